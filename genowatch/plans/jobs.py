@@ -37,7 +37,7 @@ def pending_files(members: DataFrame, suffix: str, kind: str, ledger: DataFrame
     if ledger is not None:
         seen = ledger.where(F.col("file_kind") == kind)
         if load_id is not None and "load_id" in ledger.columns:
-            seen = seen.where(F.col("load_id") != load_id)
+            seen = seen.where(~F.col("load_id").eqNullSafe(load_id))
         files = files.join(seen.select("ena_run").distinct(), "ena_run", "left_anti")
     return files
 

@@ -41,8 +41,8 @@ def _date(e: str) -> str:
 
 
 def _info_get(k: str) -> str:
-    return (f"(CASE WHEN NOT repeated THEN list_transform(list_filter(items, x -> split_part(x, '=', 1) = '{k}'), "
-            f"x -> CASE WHEN instr(x, '=') > 0 THEN substr(x, instr(x, '=') + 1) END)[1] END)")
+    return (f"(CASE WHEN NOT repeated THEN list_transform(list_filter(items, lambda x: split_part(x, '=', 1) = '{k}'), "
+            f"lambda x: CASE WHEN instr(x, '=') > 0 THEN substr(x, instr(x, '=') + 1) END)[1] END)")
 
 
 def _info_has(k: str) -> str:
@@ -78,7 +78,7 @@ vcf_stats AS (
              len(string_split(line, {TAB})) < 8
              OR NOT coalesce(regexp_full_match(string_split(line, {TAB})[2], '[0-9]*[1-9][0-9]*'), false)
              OR coalesce(len(list_distinct(list_transform(string_split(string_split(line, {TAB})[8], ';'),
-                                                          x -> split_part(x, '=', 1))))
+                                                          lambda x: split_part(x, '=', 1))))
                          < len(string_split(string_split(line, {TAB})[8], ';')), false))) AS n_bad
   FROM vcf_lines GROUP BY snapshot, member),
 vcf_verdict AS (
@@ -104,7 +104,7 @@ scanned AS (
   FROM records),
 info_items AS (
   SELECT *, string_split(info, ';') AS items,
-         list_transform(string_split(info, ';'), x -> split_part(x, '=', 1)) AS keys
+         list_transform(string_split(info, ';'), lambda x: split_part(x, '=', 1)) AS keys
   FROM scanned),
 parsed AS (
   SELECT snapshot, member, ena_run, line_no, chrom, pos, ref, alt, qual, filter,
@@ -368,7 +368,7 @@ SELECT ena_run, sample_accession, list_sort(list_filter([
   CASE WHEN NOT coalesce(instrument_platform IN ('ILLUMINA', 'OXFORD_NANOPORE', 'ION_TORRENT',
        'PACBIO_SMRT', 'BGISEQ', 'CAPILLARY', 'LS454', 'DNBSEQ'), false) THEN 'bad_platform' END,
   CASE WHEN NOT coalesce(library_layout IN ('PAIRED', 'SINGLE'), false) THEN 'bad_layout' END,
-  CASE WHEN clean_collection_date IS NULL THEN 'no_valid_date' END], x -> x IS NOT NULL)) AS violations
+  CASE WHEN clean_collection_date IS NULL THEN 'no_valid_date' END], lambda x: x IS NOT NULL)) AS violations
 FROM meta QUALIFY len(violations) > 0"""
 
 COPY_TABLE_SQL = "SELECT * FROM run_metadata"
