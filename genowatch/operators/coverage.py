@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genowatch.functions.files import run_of_member
-from genowatch.sources.coverage import low_depth_positions
+from genowatch.sources.coverage import low_depth_rows
 
 # Gene S on the reference genome, 1-based inclusive.
 S_START, S_END = 21563, 25384
@@ -18,9 +18,9 @@ def sparse_rows(coverage_files: DataFrame, files: DataFrame, below: int | None =
     """``(ena_run, pos, coverage)`` for positions with depth strictly below
     ``below`` in the depth files listed in ``files`` (snapshot, member)."""
     wanted = files.select("snapshot", "member")
-    return (coverage_files.join(wanted, ["snapshot", "member"], "left_semi")
-            .select(run_of_member("member").alias("ena_run"),
-                    F.inline(low_depth_positions("depth", below))))
+    files_to_read = (coverage_files.join(wanted, ["snapshot", "member"], "left_semi")
+                     .select(run_of_member("member").alias("ena_run"), "depth"))
+    return low_depth_rows(files_to_read, below, "ena_run")
 
 
 def sparse_coverage(coverage_files: DataFrame, intact: DataFrame, below: int | None = 100) -> DataFrame:

@@ -36,6 +36,12 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _staged_wh(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse whose filtered calls, sparse coverage and cleaned metadata
+    are written once and re-read, for jobs that use them several times."""
+    return Warehouse(spark, root, stage=True)
+
+
 def _store(spark: SparkSession, name: str) -> Store:
     return Store(spark, session_store_root(spark, name))
 
@@ -235,7 +241,7 @@ def lineage_base(spark, root):
 
 
 def lineage_other(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return L.lineage_other(wh.vcf, wh.matches)
 
 
@@ -245,13 +251,13 @@ def lineage_not_analyzed(spark, root):
 
 
 def lineage_assignment(spark, root):
-    wh, store = _wh(spark, root), _store(spark, "lineage_assignment")
+    wh, store = _staged_wh(spark, root), _store(spark, "lineage_assignment")
     store.publish({"lineage": wh.lineage})
     return store.current("lineage")
 
 
 def classify_runs(spark, root):
-    return jobs.classify_runs(_wh(spark, root), _store(spark, "classify_runs"))
+    return jobs.classify_runs(_staged_wh(spark, root), _store(spark, "classify_runs"))
 
 
 def lineage_sites(spark, root):
@@ -263,7 +269,7 @@ def lineage_descriptions(spark, root):
 
 
 def preview(spark, root):
-    return U.preview(_wh(spark, root).lineage, 6, ["ena_run"])
+    return U.preview(_staged_wh(spark, root).lineage, 6, ["ena_run"])
 
 
 # --- reports ----------------------------------------------------------------------
@@ -276,17 +282,17 @@ def samples_daily(spark, root):
 
 
 def lineage_share(spark, root):
-    wh, store = _wh(spark, root), _store(spark, "lineage_share")
+    wh, store = _staged_wh(spark, root), _store(spark, "lineage_share")
     store.publish({"app_lineage": wh.lineage_share})
     return store.current("app_lineage")
 
 
 def observed_lineages(spark, root):
-    return R.observed_lineages(_wh(spark, root).lineage_share)
+    return R.observed_lineages(_staged_wh(spark, root).lineage_share)
 
 
 def slice_report(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return R.slice_report(wh.lineage_share, wh.countries)
 
 
@@ -299,21 +305,21 @@ def cumulative_samples(spark, root):
 
 
 def variants_weekly(spark, root):
-    return _wh(spark, root).variants_weekly
+    return _staged_wh(spark, root).variants_weekly
 
 
 def variants_wide(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return R.variants_wide(wh.variants_weekly, wh.lineage_names())
 
 
 def variant_master(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return R.variant_master(wh.new_cases, wh.variants_weekly, wh.lineage_names())
 
 
 def refresh_reports(spark, root):
-    return jobs.refresh_reports(_wh(spark, root), _store(spark, "refresh_reports"))
+    return jobs.refresh_reports(_staged_wh(spark, root), _store(spark, "refresh_reports"))
 
 
 def table_counts(spark, root):
@@ -335,15 +341,15 @@ def custom_variant_covered(spark, root):
 
 
 def custom_variant_countries(spark, root):
-    return S.custom_variant_countries(_wh(spark, root).search_covered())
+    return S.custom_variant_countries(_staged_wh(spark, root).search_covered())
 
 
 def custom_variant_timeline(spark, root):
-    return _wh(spark, root).search_timeline()
+    return _staged_wh(spark, root).search_timeline()
 
 
 def top_country_timeline(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return S.top_country_timeline(S.custom_variant_countries(wh.search_covered()),
                                   wh.search_timeline())
 
@@ -354,7 +360,7 @@ def lookup_mutations(spark, root):
 
 
 def run_mutation_search(spark, root):
-    wh = _wh(spark, root)
+    wh = _staged_wh(spark, root)
     return S.run_mutation_search(wh.table("mutation_searches"), wh.aa, wh.low_codons)
 
 

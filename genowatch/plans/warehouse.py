@@ -27,6 +27,7 @@ from genowatch.operators import lineage as L
 from genowatch.operators import metadata as M
 from genowatch.operators import reports as R
 from genowatch.operators import search as S
+from genowatch.plans.store import session_store_root
 from genowatch.sources.vcf import scan_vcf
 
 INPUT_TABLES = ("vcf_lines", "archive_members", "coverage_files", "run_metadata", "case_counts",
@@ -39,12 +40,29 @@ REPORT_EXCLUDED = ("p.Glu484Lys",)
 
 
 class Warehouse:
-    """Derived tables of one input folder. Each attribute is a DataFrame."""
-
-    def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None):
+    """Derived tables of one input folder. Each attribute is a DataFrame.
+
+    With ``stage=True`` the filtered calls, the sparse coverage and the cleaned
+    metadata are written once as Parquet under the session's shared
+    checkpoint folder and read back, as the daily pipeline publishes them.
+    Jobs that read those tables several times (the lineage chain reads the
+    filtered calls three times) then scan compact columnar files instead of
+    re-parsing every delivered line, and a lost executor recomputes from the
+    staged files rather than from the raw deliveries."""
+
+    def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None,
+                 stage: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.today = today
+        self._stage_root = session_store_root(spark, "stage") if stage else None
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if self._stage_root is None:
+            return df
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -100,7 +118,7 @@ class Warehouse:
 
     @cached_property
     def vcf(self) -> DataFrame:
-        return C.filter_calls(self.vcf_all_lines)
+        return self._staged("vcf", C.filter_calls(self.vcf_all_lines))
 
     # --- coverage ---------------------------------------------------------
     @cached_property
@@ -109,7 +127,8 @@ class Warehouse:
 
     @cached_property
     def cov(self) -> DataFrame:
-        return CV.sparse_coverage(self.coverage_files, I.intact_files(self.cov_verdicts))
+        return self._staged("cov", CV.sparse_coverage(self.coverage_files,
+                                                      I.intact_files(self.cov_verdicts)))
 
     @cached_property
     def low_codons(self) -> DataFrame:
@@ -118,7 +137,7 @@ class Warehouse:
     # --- metadata and lineages ---------------------------------------------
     @cached_property
     def meta(self) -> DataFrame:
-        return M.clean_metadata(self.raw_meta)
+        return self._staged("meta", M.clean_metadata(self.raw_meta))
 
     @cached_property
     def defs(self) -> DataFrame:

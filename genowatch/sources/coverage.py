@@ -23,13 +23,15 @@ def scan_coverage(coverage_files: DataFrame) -> DataFrame:
              F.col("coverage").cast("int").alias("coverage"))
 
 
-def low_depth_positions(depth_col: str, below: int | None):
-    """Array of ``(pos, coverage)`` structs for positions with depth strictly
-    below ``below`` (all positions when ``below`` is None). Filtering the array
-    before exploding keeps the 29,903-element lists from becoming rows."""
-    pairs = F.transform(F.col(depth_col),
-                        lambda x, i: F.struct((i + 1).cast("int").alias("pos"),
-                                              x.cast("int").alias("coverage")))
-    if below is None:
-        return pairs
-    return F.filter(pairs, lambda s: s["coverage"] < F.lit(below))
+def low_depth_rows(coverage_files: DataFrame, below: int | None, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``(pos, coverage)`` for every position with depth
+    strictly below ``below`` (all positions when ``below`` is None).
+
+    ``posexplode`` followed by a filter stays inside whole-stage code
+    generation, so the 29,903-element lists are filtered as they are
+    generated; array higher-order functions would be interpreted per element."""
+    exploded = coverage_files.select(*keep, F.posexplode("depth").alias("_i", "_depth"))
+    if below is not None:
+        exploded = exploded.where(F.col("_depth") < F.lit(below))
+    return exploded.select(*keep, (F.col("_i") + 1).cast("int").alias("pos"),
+                           F.col("_depth").cast("int").alias("coverage"))
