@@ -63,7 +63,7 @@ def parse_info(records: DataFrame) -> DataFrame:
 
     dp4 = F.split(get("DP4"), ",")
     indel_value = get("INDEL")
-    indel = (F.when(~present("INDEL"), F.lit(None).cast("boolean"))
+    indel = (F.when(repeated | ~present("INDEL"), F.lit(None).cast("boolean"))
              .when(indel_value.isNull() | (indel_value == ""), F.lit(True))
              .when(_double_text(indel_value) == 0, F.lit(False))
              .when(present("INDEL"), F.lit(True)))

@@ -23,7 +23,8 @@ def call_keys(calls: DataFrame, existing_keys: DataFrame | None = None) -> DataF
     fresh = distinct.join(known, CALL_KEY, "left_anti")
     start = F.coalesce(known.select(F.max("key") + 1).scalar(), F.lit(0))
     reused = known.join(distinct, CALL_KEY, "left_semi")
-    return reused.unionByName(dense_keys(fresh, CALL_KEY, start=start).select("key", *CALL_KEY))
+    return (reused.select("key", *CALL_KEY)
+            .unionByName(dense_keys(fresh, CALL_KEY, start=start).select("key", *CALL_KEY)))
 
 
 def normalize_calls(calls: DataFrame, existing_keys: DataFrame | None = None) -> dict[str, DataFrame]:

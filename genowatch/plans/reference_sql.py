@@ -114,7 +114,7 @@ parsed AS (
          {_int(f"string_split({_info_get('DP4')}, ',')[3]")} AS count_alt_forward_base,
          {_int(f"string_split({_info_get('DP4')}, ',')[4]")} AS count_alt_reverse_base,
          {_int(_info_get('HRUN'))} AS hrun,
-         CASE WHEN NOT {_info_has('INDEL')} THEN NULL
+         CASE WHEN repeated OR NOT {_info_has('INDEL')} THEN NULL
               WHEN {_info_get('INDEL')} IS NULL OR {_info_get('INDEL')} = '' THEN true
               WHEN {_dbl(_info_get('INDEL'))} = 0 THEN false
               WHEN {_info_has('INDEL')} THEN true END AS indel,
