@@ -51,11 +51,16 @@ class Warehouse:
     staged files rather than from the raw deliveries."""
 
     def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None,
-                 stage: bool = False):
+                 stage: bool = False, loaded_vcf_all: DataFrame | None = None,
+                 loaded_cov: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.today = today
         self._stage_root = session_store_root(spark, "stage") if stage else None
+        # Loaded fact tables (the appended wide calls and sparse coverage of
+        # earlier loads) replace the ones derived from the raw deliveries.
+        self._loaded_vcf_all = loaded_vcf_all
+        self._loaded_cov = loaded_cov
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         if self._stage_root is None:
@@ -110,6 +115,8 @@ class Warehouse:
 
     @cached_property
     def vcf_all_lines(self) -> DataFrame:
+        if self._loaded_vcf_all is not None:
+            return self._loaded_vcf_all.select(*C.VCF_ALL_COLUMNS)
         return C.build_vcf_all(self.loaded_calls, keep_line=True)
 
     @cached_property
@@ -127,6 +134,8 @@ class Warehouse:
 
     @cached_property
     def cov(self) -> DataFrame:
+        if self._loaded_cov is not None:
+            return self._loaded_cov.select("ena_run", "pos", "coverage")
         return self._staged("cov", CV.sparse_coverage(self.coverage_files,
                                                       I.intact_files(self.cov_verdicts)))
 
