@@ -633,6 +633,13 @@ SELECT event_ts, stage, exit_code,
 FROM operation_log"""
 
 
+REGISTER_SQL_SQL = _with(VCF_CHAIN, META, LINEAGE) + """
+SELECT l.variant_id, count(DISTINCT v.ena_run) AS n_runs
+FROM vcf v JOIN lineage l ON l.ena_run = v.ena_run
+WHERE v.gene_name = 'S' AND v.hgvs_p = 'p.Asn501Tyr'
+GROUP BY l.variant_id"""
+
+
 def all_sql() -> dict[str, str]:
     """Result name -> reference SQL, for every result SQL can state."""
     out = {}

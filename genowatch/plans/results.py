@@ -376,3 +376,12 @@ def operation_transitions(spark, root):
 def latest_operations(spark, root):
     return O.latest_operations(_wh(spark, root).table("operation_log"), 1)
 
+
+
+# --- ad-hoc SQL and lookups ---------------------------------------------------------
+def register_sql(spark, root):
+    """Registers the views and the mutation-name function, then answers one
+    ad-hoc question through them: runs per lineage carrying N501Y."""
+    from genowatch.plans.catalog import RUNS_PER_LINEAGE_WITH_CHANGE, register_sql as register
+    register(spark, _staged_wh(spark, root))
+    return spark.sql(RUNS_PER_LINEAGE_WITH_CHANGE.format(short="N501Y"))
