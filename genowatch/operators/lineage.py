@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genowatch.functions.joins import join_dimension
 from genowatch.operators.calls import confident_calls
 
 OTHER = "Other variant"
@@ -45,14 +46,17 @@ def lineage_matches(vcf: DataFrame, defs: DataFrame) -> DataFrame:
     """Runs carrying all defining mutations of a lineage: confident calls
     joined to definition rows on ``(pos, ref, alt)``, counted per run and
     lineage, kept where the count equals the lineage's definition size."""
-    d = defs.select("variant_id", "pos", "ref", "alt")
-    required = defs.groupBy("variant_id").agg(F.count(F.lit(1)).alias("required_mutation"))
+    # Each definition row carries its lineage's size, so no second join on
+    # variant_id is needed after the grouping.
+    size = F.count(F.lit(1)).over(Window.partitionBy("variant_id"))
+    d = defs.select("variant_id", "pos", "ref", "alt", size.alias("required_mutation"))
     calls = confident_calls(vcf).select("ena_run", "pos", "ref", "alt")
-    counted = (calls.join(d, ["pos", "ref", "alt"])
-               .groupBy("ena_run", "variant_id").agg(F.count(F.lit(1)).alias("n")))
-    return (counted.join(required, "variant_id")
-            .where(F.col("n") == F.col("required_mutation"))
-            .select(*LINEAGE_COLUMNS))
+    # Almost every run carries one of the defining changes, so the definitions
+    # are joined as a dimension rather than shuffling calls on (pos, ref, alt).
+    counted = (join_dimension(calls, d, ["pos", "ref", "alt"])
+               .groupBy("ena_run", "variant_id", "required_mutation")
+               .agg(F.count(F.lit(1)).alias("n")))
+    return counted.where(F.col("n") == F.col("required_mutation")).select(*LINEAGE_COLUMNS)
 
 
 def lineage_base(matches: DataFrame) -> DataFrame:

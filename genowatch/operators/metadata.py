@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genowatch.functions.isoweek import iso_week, iso_year, week_monday
+from genowatch.functions.joins import join_dimension
 
 RAW_COLUMNS = [
     "run_accession", "accession", "sample_accession", "experiment_accession", "study_accession",
@@ -79,12 +80,13 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
 def canonical_country(df: DataFrame, aliases: DataFrame, col: str = "clean_country",
                       out: str = "country") -> DataFrame:
     """Adds ``out``: ``col`` replaced by its canonical name where it equals an
-    alias exactly, else unchanged. The alias table is a fixed dimension, so
-    the planner broadcasts it by its file statistics."""
-    a = aliases.select(F.col("alias").alias("_alias"), F.col("country_name").alias("_canonical"))
-    return (df.join(a, F.col(col) == F.col("_alias"), "left")
+    alias exactly, else unchanged. One country holds a large share of all
+    runs, so the alias table is joined as a dimension (size-checked
+    broadcast, salted beyond it), never by shuffling runs on the country."""
+    a = aliases.select(F.col("alias").alias("_key"), F.col("country_name").alias("_canonical"))
+    return (join_dimension(df.withColumn("_key", F.col(col)), a, "_key", "left")
             .withColumn(out, F.coalesce(F.col("_canonical"), F.col(col)))
-            .drop("_alias", "_canonical"))
+            .drop("_key", "_canonical"))
 
 
 def eligible_samples(meta: DataFrame, aliases: DataFrame, after: str | dt.date | None = None,

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genowatch.functions.joins import join_dimension
 from genowatch.functions.mutations import DEFAULT_INCLUDED, codon_of, split_list, to_hgvs_p
 
 
@@ -121,8 +122,8 @@ def lookup_mutations(searches: DataFrame, vcf: DataFrame, gene: str = "S") -> Da
     change first (partial aggregation), then joined to the few pieces."""
     pieces = request_pieces(searches)
     wanted = pieces.select("hgvs_p").distinct()
-    counts = (vcf.where(F.col("gene_name") == gene).select("hgvs_p")
-              .join(wanted, "hgvs_p", "left_semi")
+    counts = (join_dimension(vcf.where(F.col("gene_name") == gene).select("hgvs_p"), wanted,
+                             "hgvs_p", "left_semi")
               .groupBy("hgvs_p").agg(F.count(F.lit(1)).alias("n_calls")))
     return (pieces.join(counts, "hgvs_p", "left")
             .select("search_id", "list", "short_name", "hgvs_p",
@@ -145,7 +146,7 @@ def run_mutation_search(searches: DataFrame, aa: DataFrame, low_codons: DataFram
     n_inc = (req.where(F.col("list") == "included").groupBy("search_id")
              .agg(F.count_distinct("hgvs_p").alias("_n_inc")))
     # Only the request table is small; the calls side is joined, not grouped, on hgvs_p.
-    hit = (aa.select("ena_run", "hgvs_p").distinct().join(req, "hgvs_p")
+    hit = (join_dimension(aa.select("ena_run", "hgvs_p").distinct(), req, "hgvs_p")
            .groupBy("search_id", "ena_run")
            .agg(F.count_distinct(F.when(F.col("list") == "included", F.col("hgvs_p"))).alias("_inc"),
                 F.count_if(F.col("list") == "excluded").alias("_exc"))
