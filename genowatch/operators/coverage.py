@@ -16,11 +16,17 @@ S_START, S_END = 21563, 25384
 
 def sparse_rows(coverage_files: DataFrame, files: DataFrame, below: int | None = 100) -> DataFrame:
     """``(ena_run, pos, coverage)`` for positions with depth strictly below
-    ``below`` in the depth files listed in ``files`` (snapshot, member)."""
+    ``below`` in the depth files listed in ``files`` (snapshot, member).
+
+    The low-depth filter runs first, inside the scan's task, and only the
+    surviving positions meet the file list: a join that cannot be broadcast
+    then shuffles a few percent of the positions instead of every
+    29,903-element depth array."""
+    low = low_depth_rows(coverage_files.select("snapshot", "member", "depth"), below,
+                         "snapshot", "member")
     wanted = files.select("snapshot", "member")
-    files_to_read = (coverage_files.join(wanted, ["snapshot", "member"], "left_semi")
-                     .select(run_of_member("member").alias("ena_run"), "depth"))
-    return low_depth_rows(files_to_read, below, "ena_run")
+    return (low.join(wanted, ["snapshot", "member"], "left_semi")
+            .select(run_of_member("member").alias("ena_run"), "pos", "coverage"))
 
 
 def sparse_coverage(coverage_files: DataFrame, intact: DataFrame, below: int | None = 100) -> DataFrame:
