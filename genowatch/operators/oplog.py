@@ -1,8 +1,8 @@
 """The loader's event log: transitions, newest events and the refresh gate.
 
-The log holds about one event per stage per day -- thousands of rows a year,
-independent of the genomic data volume -- so its global orderings run in one
-partition by design.
+The log holds about one event per stage per day, yet nothing here moves it
+into one task: the global order is a range-partitioned sort, the newest
+events a per-partition top-k, and the refresh gate a scalar aggregate.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genowatch.functions.keys import dense_keys
+
 
 def parsed_events(log: DataFrame) -> DataFrame:
     """Events whose ``extra_info`` is a JSON object, with ``command`` and
@@ -42,15 +44,29 @@ def new_file_count(log: DataFrame, kinds=("cov", "vcf")) -> DataFrame:
 
 def operation_transitions(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each event with the stage and exit code of the event before it (ties
-    ordered by stage, then exit code); -1 for the first event."""
-    w = Window.orderBy("event_ts", "stage", "exit_code")
+    ordered by stage, then exit code); -1 for the first event.
+
+    With ``by`` the previous event is taken within each group by a window.
+    Without it the log has one global order: events get a dense rank from a
+    range-partitioned sort (no single-task window), and each event is joined
+    to the event one rank earlier. Events tied on all three order columns
+    carry the same values, so the order among them does not change the
+    result."""
+    order = ["event_ts", "stage", "exit_code"]
     if by:
-        w = Window.partitionBy(*by).orderBy("event_ts", "stage", "exit_code")
-    return log.select(
-        "event_ts", "stage", "exit_code",
-        F.lag("stage", 1, -1).over(w).cast("int").alias("last_stage"),
-        F.lag("exit_code", 1, -1).over(w).cast("int").alias("last_exit_code"),
-    )
+        w = Window.partitionBy(*by).orderBy(*order)
+        return log.select(
+            *by, *order,
+            F.lag("stage", 1, -1).over(w).cast("int").alias("last_stage"),
+            F.lag("exit_code", 1, -1).over(w).cast("int").alias("last_exit_code"))
+    ranked = dense_keys(log.select(*order), order, key_col="_rank")
+    previous = ranked.select((F.col("_rank") + 1).alias("_rank"),
+                             F.col("stage").alias("last_stage"),
+                             F.col("exit_code").alias("last_exit_code"))
+    return (ranked.join(previous, "_rank", "left")
+            .select(*order,
+                    F.coalesce(F.col("last_stage"), F.lit(-1)).cast("int").alias("last_stage"),
+                    F.coalesce(F.col("last_exit_code"), F.lit(-1)).cast("int").alias("last_exit_code")))
 
 
 def latest_operations(log: DataFrame, n: int | None = 1) -> DataFrame:
