@@ -69,3 +69,39 @@ def test_sql_function_and_views(spark, data_dir):
     plan = spark.sql("SELECT * FROM vcf WHERE hgvs_p = convert_single_aa('N501Y')")._jdf \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_run_report_reader_keeps_text_and_rejects_empty(spark, scratch):
+    from genowatch.operators.metadata import RAW_COLUMNS
+    from genowatch.plans.store import EmptyInputError
+    from genowatch.sources.reports import scan_metadata
+    values = {c: "" for c in RAW_COLUMNS}
+    values.update(run_accession="ERR1", country="Spain: Madrid", collection_date="2021-03",
+                  host_tax_id="9606", base_count="")
+    header = "\t".join(reversed(RAW_COLUMNS))
+    line = "\t".join(values[c] for c in reversed(RAW_COLUMNS))
+    path = _write(scratch, "report.tsv", header + "\n" + line + "\n")
+    df = scan_metadata(spark, path)
+    assert df.columns == RAW_COLUMNS and all(t == "string" for _, t in df.dtypes)
+    r = df.collect()[0]
+    assert (r["run_accession"], r["country"], r["collection_date"], r["host_tax_id"]) == (
+        "ERR1", "Spain: Madrid", "2021-03", "9606")
+    empty = _write(scratch, "empty.tsv", header + "\n")
+    with pytest.raises(EmptyInputError):
+        scan_metadata(spark, empty)
+
+
+def test_definition_reader_handles_old_semicolon_exports(spark, scratch):
+    from genowatch.operators.lineage import lineage_definitions
+    from genowatch.sources.reports import DEFINITION_COLUMNS, read_lineage_defs
+    header = ("WHO_label;pango;type_variant;description;amino_acid_change;protein_codon_position;"
+              "REF_protein;ALT_protein;gene;effect;ref_pos_alt;ref;alt")
+    rows_ = ["Alpha;B.1.1.7;VOC;First seen in the UK;N501Y;501;N;Y;S;missense_variant;A23063T;A;T",
+             "Alpha;B.1.1.7;VOC;First seen in the UK;del69;69;;;S;deletion;TACATG21765T;TACATG;T"]
+    path = os.path.join(scratch, "defs.csv")
+    with open(path, "w", encoding="utf-8-sig") as fh:  # written with a byte-order mark
+        fh.write("\n".join([header] + rows_) + "\n")
+    raw = read_lineage_defs(spark, path, sep=";")
+    assert raw.columns == DEFINITION_COLUMNS
+    got = rows(lineage_definitions(raw), ["variant_id", "pos", "protein_codon_position", "ref"])
+    assert got == [("Alpha", 21765, 69, "TACATG"), ("Alpha", 23063, 501, "A")]
