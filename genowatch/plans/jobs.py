@@ -48,14 +48,18 @@ def _ledger_rows(verdicts: DataFrame, kind: str) -> DataFrame:
 
 
 def vcf_load(members: DataFrame, lines: DataFrame, ledger: DataFrame | None, blocked_lines: DataFrame,
-             load_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+             load_id: str | None = None, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
     """Verdicts of the pending variant-call files and the wide call rows of
-    the intact ones (earliest delivery per run)."""
+    the intact ones (earliest delivery per run). With a ``store`` the verdicts
+    are staged once, so the pass over the lines that judges every file is not
+    repeated for the facts and again for the ledger."""
     pending = pending_files(members, VCF_SUFFIX, "vcf", ledger, blocked_lines, load_id)
     verdicts = I.vcf_integrity(pending.select("archive", "member", "size_bytes", "readable"),
                                lines.join(pending.select("snapshot", "member"),
                                           ["snapshot", "member"], "left_semi"),
                                with_code=False)
+    if store is not None:
+        verdicts = store.stage("vcf_verdicts", verdicts)
     intact = I.intact_files(verdicts)
     calls = C.parse_info(scan_vcf(lines.join(intact.select("snapshot", "member"),
                                              ["snapshot", "member"], "left_semi")))
@@ -64,12 +68,15 @@ def vcf_load(members: DataFrame, lines: DataFrame, ledger: DataFrame | None, blo
 
 def coverage_load(members: DataFrame, coverage_files: DataFrame, ledger: DataFrame | None,
                   blocked_lines: DataFrame, load_id: str | None = None,
-                  below: int = 100) -> tuple[DataFrame, DataFrame]:
+                  below: int = 100, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
     """Verdicts of the pending depth files and the sparse rows of the intact
-    ones (earliest delivery per run)."""
+    ones (earliest delivery per run); verdicts are staged as in
+    :func:`vcf_load`."""
     pending = pending_files(members, COVERAGE_SUFFIX, "cov", ledger, blocked_lines, load_id)
     verdicts = I.coverage_integrity(pending.select("archive", "member", "size_bytes", "readable"),
                                     coverage_files)
+    if store is not None:
+        verdicts = store.stage("cov_verdicts", verdicts)
     return verdicts, CV.sparse_coverage(coverage_files, I.intact_files(verdicts), below)
 
 
@@ -95,7 +102,7 @@ def ingest_vcf_archives(spark: SparkSession, members: DataFrame, lines: DataFram
     ledger (the prior one or the store's) and blocked runs are skipped, so
     rerunning the same delivery adds nothing."""
     ledger = _combined_ledger(prior_ledger, store, VCF_LEDGER)
-    verdicts, facts = vcf_load(members, lines, ledger, blocked_lines, load_id)
+    verdicts, facts = vcf_load(members, lines, ledger, blocked_lines, load_id, store)
     store.append_load(load_id, {"vcf_all": facts}, VCF_LEDGER, _ledger_rows(verdicts, "vcf"))
     return loaded_ledger(store, VCF_LEDGER, load_id)
 
@@ -106,7 +113,8 @@ def ingest_coverage_archives(spark: SparkSession, members: DataFrame, coverage_f
     """Loads newly delivered depth files: appends sparse rows (depth below
     100) of intact files, then one ledger row per judged file."""
     ledger = _combined_ledger(prior_ledger, store, COV_LEDGER)
-    verdicts, facts = coverage_load(members, coverage_files, ledger, blocked_lines, load_id)
+    verdicts, facts = coverage_load(members, coverage_files, ledger, blocked_lines, load_id,
+                                    store=store)
     store.append_load(load_id, {"cov": facts}, COV_LEDGER, _ledger_rows(verdicts, "cov"))
     return loaded_ledger(store, COV_LEDGER, load_id)
 

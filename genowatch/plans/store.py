@@ -1,13 +1,17 @@
 """Storage on plain Parquet: idempotent appends of loads and all-or-nothing
-publication of derived tables.
-
-* Facts of a load are written under ``<table>/load_id=<id>`` with dynamic
-  partition overwrite, and the load's ledger rows are written last. Readers
-  see only loads present in the ledger, so a load that failed half-way is
-  invisible and its retry (same ``load_id``) overwrites it.
+publication of derived tables. Nothing is ever deleted or overwritten.
+
+* Facts of a load are appended under ``<table>/load_id=<id>/attempt=<a>``, and
+  the load's ledger rows are appended last under the same two partitions.
+  Readers see, for each load id, only the newest attempt that reached the
+  ledger: a load that failed half-way is invisible, and a retry (same
+  ``load_id``, new attempt) supersedes any earlier attempt instead of adding
+  to it.
 * Derived tables are published as new versions under
   ``<table>/version=<v>``; a publish marker written after every table of the
-  version has committed makes them visible together. Nothing is deleted.
+  version has committed makes them visible together.
+* Intermediate results a job reads several times are staged once under
+  ``_staging/`` in a fresh folder.
 
 The root must be a folder every executor can reach (a cluster file system or
 object store). :func:`session_store_root` takes it from the session's
@@ -24,6 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Row order and Parquet bloom filters of published tables that are searched by
+# value: files sorted by the searched columns give row groups with tight
+# min/max statistics, so an equality filter skips most of each file; the bloom
+# filter answers "not in this row group" for the rest.
+LAYOUTS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "vcf": (("gene_name", "hgvs_p"), ("hgvs_p",)),
+    "cov": (("ena_run", "pos"), ()),
+}
+
+
 class EmptyInputError(ValueError):
     """Raised when a full refresh would replace a table with nothing."""
 
@@ -37,8 +51,9 @@ def session_store_root(spark: SparkSession, name: str) -> str:
 
 
 def new_version() -> str:
-    # A letter prefix keeps partition discovery from reading it as a number.
-    return f"v{time.time_ns():020d}"
+    """Increasing, unique version or attempt id. A letter prefix keeps
+    partition discovery from reading it as a number."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
 class Store:
@@ -61,27 +76,42 @@ class Store:
 
     # --- loads --------------------------------------------------------------
     def append_load(self, load_id: str, facts: Mapping[str, DataFrame], ledger_name: str,
-                    ledger: DataFrame) -> None:
-        """Writes every fact table of the load, then its ledger rows."""
+                    ledger: DataFrame) -> str:
+        """Appends every fact table of the load, then its ledger rows, as one new
+        attempt of ``load_id``; returns the attempt id."""
+        attempt = new_version()
         for name, df in facts.items():
-            (df.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-             .parquet(self.path(name)))
-        (ledger.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-         .parquet(self.path(ledger_name)))
+            self._append(df, name, load_id, attempt)
+        self._append(ledger, ledger_name, load_id, attempt)
+        return attempt
+
+    def _append(self, df: DataFrame, name: str, load_id: str, attempt: str) -> None:
+        (df.withColumn("load_id", F.lit(load_id)).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("load_id", "attempt").parquet(self.path(name)))
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes ``df`` once to a fresh staging folder and returns it read back."""
+        path = f"{self.path('_staging')}/{name}-{new_version()}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def ledger(self, ledger_name: str) -> DataFrame | None:
+        """Ledger rows of the effective attempt of every load: the newest
+        attempt of each load id."""
         path = self.path(ledger_name)
-        return self.spark.read.parquet(path) if self._exists(path) else None
+        if not self._exists(path):
+            return None
+        rows = self.spark.read.parquet(path)
+        newest = rows.groupBy("load_id").agg(F.max("attempt").alias("attempt"))
+        return rows.join(newest, ["load_id", "attempt"], "left_semi")
 
     def loaded(self, name: str, ledger_name: str) -> DataFrame | None:
-        """Fact rows of every load the ledger records."""
+        """Fact rows of the effective attempt of every load the ledger records."""
         path, led = self.path(name), self.ledger(ledger_name)
         if led is None or not self._exists(path):
             return None
-        loads = led.select("load_id").distinct()
-        return self.spark.read.parquet(path).join(loads, "load_id", "left_semi")
+        loads = led.select("load_id", "attempt").distinct()
+        return self.spark.read.parquet(path).join(loads, ["load_id", "attempt"], "left_semi")
 
     # --- published tables ---------------------------------------------------
     def publish(self, tables: Mapping[str, DataFrame], version: str | None = None) -> str:
@@ -90,9 +120,16 @@ class Store:
         versions current."""
         v = version or new_version()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.path(name)}/version={v}")
+            sort, bloom = LAYOUTS.get(name, ((), ()))
+            if sort and all(c in df.columns for c in sort):
+                df = df.sortWithinPartitions(*sort)
+            writer = df.write.mode("errorifexists")
+            for c in bloom:
+                if c in df.columns:
+                    writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+            writer.parquet(f"{self.path(name)}/version={v}")
         marker = self.spark.createDataFrame([(name,) for name in tables], "table_name string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path('_publish')}/version={v}")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path('_publish')}/version={v}")
         return v
 
     def current_version(self, name: str) -> str | None:

@@ -113,3 +113,19 @@ def test_refresh_of_empty_report_keeps_old_table(spark, scratch, data_dir):
     with pytest.raises(EmptyInputError):
         jobs.refresh_run_metadata(raw.limit(0), store)
     assert store.current("meta").count() == before > 0
+
+
+def test_half_finished_load_is_invisible_and_retry_supersedes(spark, scratch):
+    store = Store(spark, scratch)
+    facts = spark.createDataFrame([("R1", 1)], "ena_run string, pos int")
+    ledger = spark.createDataFrame([("R1", "s", "ok", "vcf")],
+                                   "ena_run string, snapshot string, integrity string, file_kind string")
+    # an attempt that wrote its facts and failed before its ledger rows
+    store._append(facts, "facts", "load-1", "v0")
+    store.append_load("load-2", {"facts": facts}, "ledger", ledger)
+    assert store.loaded("facts", "ledger").count() == 1
+    # the failed load retried, twice: only its newest attempt counts
+    store.append_load("load-1", {"facts": facts}, "ledger", ledger)
+    store.append_load("load-1", {"facts": facts.union(facts)}, "ledger", ledger)
+    assert store.loaded("facts", "ledger").count() == 3
+    assert store.ledger("ledger").count() == 2
