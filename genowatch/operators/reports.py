@@ -79,6 +79,20 @@ def variants_weekly(eligible: DataFrame, lineage: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weekly_variant_sample")))
 
 
+def lineage_first_seen(eligible: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Per country and lineage: the first and last collection date of its
+    samples and their number -- when a lineage arrived in a country and how
+    long it circulated. Placeholder labels are left out. The grouping key
+    holds no date, so a country with many samples costs one pre-aggregated
+    row per lineage and task."""
+    return (eligible.join(lineage.select("ena_run", "variant_id"), "ena_run")
+            .where(~F.col("variant_id").isin(*PLACEHOLDERS))
+            .groupBy("country", "variant_id")
+            .agg(F.min("collection_date").alias("first_seen"),
+                 F.max("collection_date").alias("last_seen"),
+                 F.count(F.lit(1)).alias("n_samples")))
+
+
 def cumulative_samples(weekly: DataFrame) -> DataFrame:
     """Running total of weekly samples per country; missing weeks are not
     filled. One row per country and week, so each window partition is at most

@@ -150,7 +150,7 @@ def classify_runs(wh: Warehouse, store: Store) -> DataFrame:
     """Daily classification stage: filters the wide call table, assigns every
     run one lineage and records per-table run counts; the three tables are
     published together, only after all of them are written."""
-    vcf = checkpointed(wh.vcf)
+    vcf = filtered_calls(wh)
     lineage = L.lineage_assignment(vcf, wh.meta, wh.defs)
     store.publish({"vcf": vcf, "lineage": lineage,
                    "unique_ena_run_summary": U.run_summary(vcf, wh.cov, wh.meta)})
@@ -165,6 +165,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df
 
 
+def filtered_calls(wh: Warehouse) -> DataFrame:
+    """The warehouse's filtered calls with lineage cut: already written when
+    the warehouse stages its tables, else checkpointed here."""
+    return wh.vcf if wh.stages else checkpointed(wh.vcf)
+
+
 def report_tables(wh: Warehouse, vcf: DataFrame | None = None) -> dict[str, DataFrame]:
     """The filtered calls, the lineage chain, the run summary and the report
     tables, as one set to publish."""
@@ -193,7 +199,7 @@ def refresh_reports(wh: Warehouse, store: Store) -> DataFrame:
     """Daily stage after new files arrive: rebuilds and publishes the filtered
     calls, the lineage chain, the run summary and the report tables together.
     Returns the row count of every published table."""
-    vcf = checkpointed(wh.vcf)
+    vcf = filtered_calls(wh)
     tables = report_tables(wh, vcf)
     store.publish(tables)
     return U.table_counts({name: store.current(name) for name in tables})

@@ -640,6 +640,14 @@ WHERE v.gene_name = 'S' AND v.hgvs_p = 'p.Asn501Tyr'
 GROUP BY l.variant_id"""
 
 
+LINEAGE_FIRST_SEEN_SQL = _with(VCF_CHAIN, META, LINEAGE, _eligible("e", after="2020-01-01")) + """
+SELECT e.country, l.variant_id, min(e.collection_date) AS first_seen,
+       max(e.collection_date) AS last_seen, count(*) AS n_samples
+FROM e JOIN lineage l USING (ena_run)
+WHERE l.variant_id NOT IN ('Other variant', 'Not analysed yet ')
+GROUP BY e.country, l.variant_id"""
+
+
 def all_sql() -> dict[str, str]:
     """Result name -> reference SQL, for every result SQL can state."""
     out = {}

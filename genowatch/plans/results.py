@@ -296,6 +296,11 @@ def slice_report(spark, root):
     return R.slice_report(wh.lineage_share, wh.countries)
 
 
+def lineage_first_seen(spark, root):
+    wh = _staged_wh(spark, root)
+    return R.lineage_first_seen(wh.eligible(after=R.DAILY_AFTER), wh.lineage)
+
+
 def weekly_samples(spark, root):
     return _wh(spark, root).weekly_samples
 

@@ -62,6 +62,11 @@ class Warehouse:
         self._loaded_vcf_all = loaded_vcf_all
         self._loaded_cov = loaded_cov
 
+    @property
+    def stages(self) -> bool:
+        """True when the shared tables are written once and read back."""
+        return self._stage_root is not None
+
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         if self._stage_root is None:
             return df
