@@ -1,4 +1,7 @@
-"""Helpers for building small input tables and comparing results."""
+"""Helpers for building small input tables and comparing results.
+
+Every variant-call record, annotation and file built here is made up for the
+tests; only the layout follows the delivered files."""
 
 from __future__ import annotations
 

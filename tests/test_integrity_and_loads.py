@@ -17,6 +17,8 @@ SNAP = "dl-2021-01-04"
 
 
 def _vcf_delivery(spark):
+    # A made-up delivery: one good file, one header-only file and three
+    # deliberately malformed ones (POS 0, a repeated INFO key, 7 fields).
     good = vcf_file(SNAP, "OK1", [record(1, "A", "G", "DP=1;AF=0.9;ANN=G|missense_variant|M|S|x|t|x|pc")])
     header_only = vcf_file(SNAP, "EMPTY1", [])
     bad_pos = vcf_file(SNAP, "BAD1", [record(0, "A", "G", "AF=1")])

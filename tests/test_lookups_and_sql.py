@@ -22,16 +22,18 @@ def _write(folder, name, text):
 
 
 def test_bed7_primers_get_one_based_starts(spark, scratch):
+    # primer names and sequences are made up for the test
     bed = _write(scratch, "scheme.bed",
-                 "MN908947.3\t30\t54\tSARSCoV_1200_1_LEFT\t1\t+\tACCAACCAACTTTCGATCTCTTGT\n"
-                 "MN908947.3\t1183\t1205\tSARSCoV_1200_1_RIGHT\t1\t-\tGTAGCAGAACCATTTTCACCAG\n")
+                 "chrA\t30\t54\tamp1_LEFT\t1\t+\tACGTACGTACGTACGTACGTACGT\n"
+                 "chrA\t1183\t1205\tamp1_RIGHT\t1\t-\tTTGCATTGCATTGCATTGCAGG\n")
     got = rows(load_primers(spark, bed))
-    assert got == [("MN908947.3", 31, 54, "SARSCoV_1200_1_LEFT", 1, "+", "ACCAACCAACTTTCGATCTCTTGT"),
-                   ("MN908947.3", 1184, 1205, "SARSCoV_1200_1_RIGHT", 1, "-", "GTAGCAGAACCATTTTCACCAG")]
+    assert got == [("chrA", 31, 54, "amp1_LEFT", 1, "+", "ACGTACGTACGTACGTACGTACGT"),
+                   ("chrA", 1184, 1205, "amp1_RIGHT", 1, "-", "TTGCATTGCATTGCATTGCAGG")]
 
 
 def test_bed6_primers_right_join_sequences(spark, scratch):
-    bed = _write(scratch, "v3.bed", "MN908947.3\t30\t54\tp1_LEFT\t1\t+\nMN908947.3\t385\t410\tp1_RIGHT\t1\t-\n")
+    # made-up scheme: one placed primer, one unplaced, one without a sequence
+    bed = _write(scratch, "v3.bed", "chrA\t30\t54\tp1_LEFT\t1\t+\nchrA\t385\t410\tp1_RIGHT\t1\t-\n")
     seq = _write(scratch, "v3.tsv", "p1_LEFT\t1\tACCA\t24\t41.67\t60.69\np9_LEFT\t2\tGGTT\t22\t50\t61\n")
     got = rows(load_primers(spark, bed, seq), ["name", "start", "sequence"])
     assert got == [("p1_LEFT", 31, "ACCA"), ("p9_LEFT", None, "GGTT")]
