@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genowatch.functions.joins import join_dimension
 from genowatch.functions.keys import dense_keys
 from genowatch.operators.calls import CALL_KEY, COUNT_COLUMNS, explode_annotations, explode_lof
 
@@ -67,8 +68,13 @@ def normalize_metadata(meta: DataFrame) -> dict[str, DataFrame]:
     for name, (id_col, cols) in DIMENSIONS.items():
         dim = dense_keys(runs.select(*cols).distinct(), cols, key_col=id_col, start=1)
         out[name] = dim.select(id_col, *cols)
-        cond = [keyed[c].eqNullSafe(dim[c]) for c in cols]
-        keyed = keyed.join(dim, cond, "left").drop(*[dim[c] for c in cols])
+        # One platform or host holds most runs, so the value tuple is matched
+        # through a dimension join on an exact text key: the JSON of the tuple
+        # keeps nulls apart from every value, which gives null-safe equality.
+        key = F.to_json(F.struct(*cols))
+        keyed = join_dimension(keyed.withColumn("_dim_key", key),
+                               dim.select(key.alias("_dim_key"), id_col), "_dim_key", "left"
+                               ).drop("_dim_key")
     out["metadata"] = keyed.select(
         "ena_run", F.col("clean_collection_date").alias("collection_date"),
         F.col("clean_collection_date").isNotNull().alias("collection_date_valid"),

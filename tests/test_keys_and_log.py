@@ -56,3 +56,28 @@ def test_transitions_and_latest(spark):
     got = rows(O.operation_transitions(log), ["stage", "exit_code", "last_stage", "last_exit_code"])
     assert got == [(0, 0, -1, -1), (1, 0, 0, 0), (2, 3, 1, 0)]
     assert O.latest_operations(log, 1).collect()[0]["event_ts"] == dt.datetime(2021, 1, 1, 2)
+
+
+def test_normalized_metadata_round_trips_dimension_values(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from genowatch.plans.warehouse import Warehouse
+    for folder in ("odd", "sf0.01"):
+        meta = Warehouse(spark, f"{data_dir}/{folder}").meta
+        out = N.normalize_metadata(meta)
+        runs = meta.where("ena_run IS NOT NULL").select("ena_run").distinct().count()
+        md, ext = out["metadata"], out["metaextension"]
+        assert md.count() == runs == md.select("ena_run").distinct().count()
+        ids = md.select("ena_run", "host_id", "instrument_id").join(
+            ext.select("ena_run", "library_id", "collector_id"), "ena_run")
+        for name, (id_col, cols) in N.DIMENSIONS.items():
+            dim = out[name]
+            assert dim.count() == dim.select(id_col).distinct().count()
+            resolved = ids.join(dim, id_col, "left").select("ena_run", *[F.col(c).alias(f"d_{c}") for c in cols])
+            original = meta.select("ena_run", *cols)
+            same = F.lit(True)
+            for c in cols:
+                same = same & F.col(f"d_{c}").eqNullSafe(F.col(c))
+            # a run kept twice by the checklist rule keeps one of its rows
+            matched = resolved.join(original, "ena_run").where(same).select("ena_run").distinct().count()
+            assert matched == runs, (folder, name)
