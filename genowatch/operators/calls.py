@@ -47,7 +47,7 @@ def parse_info(records: DataFrame) -> DataFrame:
     every platform layout parses alike. A row whose INFO repeats a key gets
     null in all parsed columns."""
     info = F.col("info")
-    items = F.split(info, ";")
+    items = F.filter(F.split(info, ";"), lambda x: x != F.lit(""))
     keys = info_keys(info)
     # The value is everything after the first '='.
     values = F.transform(items, lambda x: F.when(F.instr(x, "=") > 0,

@@ -77,9 +77,9 @@ vcf_stats AS (
          count(*) FILTER (WHERE NOT starts_with(line, '#') AND (
              len(string_split(line, {TAB})) < 8
              OR NOT coalesce(regexp_full_match(string_split(line, {TAB})[2], '[0-9]*[1-9][0-9]*'), false)
-             OR coalesce(len(list_distinct(list_transform(string_split(string_split(line, {TAB})[8], ';'),
+             OR coalesce(len(list_distinct(list_transform(list_filter(string_split(string_split(line, {TAB})[8], ';'), lambda x: x <> ''),
                                                           lambda x: split_part(x, '=', 1))))
-                         < len(string_split(string_split(line, {TAB})[8], ';')), false))) AS n_bad
+                         < len(list_filter(string_split(string_split(line, {TAB})[8], ';'), lambda x: x <> '')), false))) AS n_bad
   FROM vcf_lines GROUP BY snapshot, member),
 vcf_verdict AS (
   SELECT f.ena_run, f.snapshot, f.member, f.archive,
@@ -103,8 +103,9 @@ scanned AS (
          {_nz('f[7]')} AS filter, {_nz('f[8]')} AS info
   FROM records),
 info_items AS (
-  SELECT *, string_split(info, ';') AS items,
-         list_transform(string_split(info, ';'), lambda x: split_part(x, '=', 1)) AS keys
+  SELECT *, list_filter(string_split(info, ';'), lambda x: x <> '') AS items,
+         list_transform(list_filter(string_split(info, ';'), lambda x: x <> ''),
+                        lambda x: split_part(x, '=', 1)) AS keys
   FROM scanned),
 parsed AS (
   SELECT snapshot, member, ena_run, line_no, chrom, pos, ref, alt, qual, filter,

@@ -62,8 +62,10 @@ def scan_vcf(lines: DataFrame) -> DataFrame:
 
 
 def info_keys(info: Column) -> Column:
-    """Keys of the ``;``-separated INFO items (the text before ``=``)."""
-    return F.transform(F.split(info, ";"), lambda x: F.substring_index(x, "=", 1))
+    """Keys of the ``;``-separated INFO items (the text before ``=``); empty
+    items, as left by a doubled or trailing ``;``, name no key."""
+    items = F.filter(F.split(info, ";"), lambda x: x != F.lit(""))
+    return F.transform(items, lambda x: F.substring_index(x, "=", 1))
 
 
 def has_repeated_info_key(info: Column) -> Column:

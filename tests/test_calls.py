@@ -125,3 +125,17 @@ def test_explode_lof_pieces(spark):
     recs = [record(1, "A", "G", "AF=1;LOF=(S|a|1|1.00),(ORF|b|2|0.50),"), record(2, "A", "G", "AF=1")]
     calls = C.parse_info(scan_vcf(lines_df(spark, vcf_file("s", "ERR5", recs))))
     assert rows(C.explode_lof(calls), ["pos", "lof"]) == [(1, "(ORF|b|2|0.50)"), (1, "(S|a|1|1.00)")]
+
+
+def test_empty_info_items_are_not_keys(spark):
+    from genowatch.operators.integrity import vcf_integrity
+    from tests.helpers import members_df
+    recs = [record(1, "A", "G", "DP=5;;AF=0.5;"), record(2, "A", "G", "DP=5;AF=0.5;DP=6")]
+    lines = lines_df(spark, vcf_file("s", "R1", recs[:1]) + vcf_file("s", "R2", recs[1:]))
+    parsed = {r["ena_run"]: r for r in C.parse_calls(scan_vcf(lines)).collect()}
+    assert (parsed["R1"]["dp"], parsed["R1"]["af"]) == (5, 0.5)
+    assert (parsed["R2"]["dp"], parsed["R2"]["af"]) == (None, None)
+    members = members_df(spark, [("s_0.tar.gz", "vcf/R1.annot.vcf.gz", 9, True),
+                                 ("s_0.tar.gz", "vcf/R2.annot.vcf.gz", 9, True)])
+    assert rows(vcf_integrity(members, lines), ["ena_run", "integrity"]) == [
+        ("R1", "ok"), ("R2", "corrupt file")]
