@@ -92,3 +92,42 @@ def test_refresh_stream_publishes_reports(spark, scratch, data_dir):
     vcf = reports.current("vcf")
     assert sorted(r[0] for r in vcf.select("ena_run").collect()) == ["R1", "R3"]
     assert reports.current("lineage").where("ena_run = 'R1'").count() == 1
+
+
+def test_late_sample_lands_in_its_own_week(spark, scratch, data_dir):
+    from pyspark.sql import functions as F
+
+    from genowatch.operators.metadata import RAW_COLUMNS
+    from tests.helpers import write_tables
+    # made-up inputs: one lineage defined by one change, two runs from June 2020
+    inputs = f"{scratch}/inputs"
+    for name in ("countries", "country_aliases", "case_counts"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{inputs}/{name}.parquet")
+    meta = []
+    for run, day in (("R1", "2020-06-01"), ("R3", "2020-06-03")):
+        v = dict.fromkeys(RAW_COLUMNS)
+        v.update(run_accession=run, country="Italy", host="Homo sapiens", collection_date=day,
+                 collection_date_submitted=day)
+        meta.append(tuple(v[c] for c in RAW_COLUMNS))
+    defs = [("Testus", "T.1", "VOI", "made up", "D614G", "614", "D", "G", "S", "missense_variant",
+             "A23403G", "A", "G")]
+    def_cols = ["who_label", "pango", "type_variant", "description", "amino_acid_change",
+                "protein_codon_position", "ref_protein", "alt_protein", "gene", "effect",
+                "ref_pos_alt", "ref", "alt"]
+    write_tables(spark, inputs, {
+        "run_metadata": spark.createDataFrame(meta, ", ".join(f"{c} string" for c in RAW_COLUMNS)),
+        "lineage_defs": spark.createDataFrame(defs, ", ".join(f"{c} string" for c in def_cols))})
+    members, lines, cov, blocked = _inputs(spark)
+    loads, reports = Store(spark, f"{scratch}/store"), Store(spark, f"{scratch}/reports")
+
+    def deliver_and_refresh(archives, first):
+        _drop(f"{scratch}/drop", archives, first)
+        start_ingest_stream(spark, f"{scratch}/drop", members, lines, cov, None, blocked, loads,
+                            f"{scratch}/cp", archives_per_batch=1).awaitTermination()
+        start_refresh_stream(spark, inputs, loads, reports, f"{scratch}/refresh-cp").awaitTermination()
+        week = reports.current("app_variants_weekly").where(F.col("country") == "Italy")
+        return rows(week, ["date_year", "date_week", "variant_id", "weekly_variant_sample"])
+
+    assert deliver_and_refresh([A1], 0) == [(2020, 23, "Not analysed yet ", 1), (2020, 23, "Testus", 1)]
+    # R3's files arrive months later; its sample still counts in June's week
+    assert deliver_and_refresh([A2, A3], 1) == [(2020, 23, "Testus", 2)]
