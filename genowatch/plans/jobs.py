@@ -171,12 +171,18 @@ def filtered_calls(wh: Warehouse) -> DataFrame:
     return wh.vcf if wh.stages else checkpointed(wh.vcf)
 
 
-def report_tables(wh: Warehouse, vcf: DataFrame | None = None) -> dict[str, DataFrame]:
+def report_tables(wh: Warehouse, vcf: DataFrame | None = None,
+                  store: Store | None = None) -> dict[str, DataFrame]:
     """The filtered calls, the lineage chain, the run summary and the report
-    tables, as one set to publish."""
+    tables, as one set to publish. With a ``store`` the matches and the
+    lineage table, which four of the tables read, are staged once."""
     vcf = vcf if vcf is not None else wh.vcf
     matches = L.lineage_matches(vcf, wh.defs)
+    if store is not None:
+        matches = store.stage("lineage0", matches)
     lineage = L.lineage_assignment(vcf, wh.meta, wh.defs, matches)
+    if store is not None:
+        lineage = store.stage("lineage", lineage)
     eligible_daily = wh.eligible(after=R.DAILY_AFTER)
     eligible_weekly = wh.eligible(after=R.WEEKLY_AFTER)
     weekly = R.weekly_samples(eligible_weekly)
@@ -200,6 +206,6 @@ def refresh_reports(wh: Warehouse, store: Store) -> DataFrame:
     calls, the lineage chain, the run summary and the report tables together.
     Returns the row count of every published table."""
     vcf = filtered_calls(wh)
-    tables = report_tables(wh, vcf)
+    tables = report_tables(wh, vcf, store)
     store.publish(tables)
     return U.table_counts({name: store.current(name) for name in tables})

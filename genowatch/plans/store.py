@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ def session_store_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/genowatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_concurrently(actions: list[Callable[[], object]], parallelism: int = 4) -> list[object]:
+    """Runs independent Spark actions from a few driver threads, so their
+    jobs share the executors; the first failure is raised after all finish."""
+    if parallelism <= 1 or len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+        return [f.result() for f in futures]
+
+
 def new_version() -> str:
     """Increasing, unique version or attempt id. A letter prefix keeps
     partition discovery from reading it as a number."""
@@ -114,12 +126,15 @@ class Store:
         return self.spark.read.parquet(path).join(loads, ["load_id", "attempt"], "left_semi")
 
     # --- published tables ---------------------------------------------------
-    def publish(self, tables: Mapping[str, DataFrame], version: str | None = None) -> str:
+    def publish(self, tables: Mapping[str, DataFrame], version: str | None = None,
+                parallelism: int = 4) -> str:
         """Writes a new version of every table, then the marker that makes them
         current together. A failure before the marker leaves the previous
-        versions current."""
+        versions current. The tables are independent, so up to
+        ``parallelism`` of them are written as concurrent Spark jobs."""
         v = version or new_version()
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame) -> None:
             sort, bloom = LAYOUTS.get(name, ((), ()))
             if sort and all(c in df.columns for c in sort):
                 df = df.sortWithinPartitions(*sort)
@@ -128,6 +143,8 @@ class Store:
                 if c in df.columns:
                     writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
             writer.parquet(f"{self.path(name)}/version={v}")
+
+        run_concurrently([lambda n=n, d=d: write(n, d) for n, d in tables.items()], parallelism)
         marker = self.spark.createDataFrame([(name,) for name in tables], "table_name string")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path('_publish')}/version={v}")
         return v
