@@ -1,41 +1,108 @@
-"""Key and domain rules on cleaned metadata: rows that break a rule are
-quarantined with the names of the rules they break."""
+"""Key and domain rules: rows that break a rule are quarantined with the
+names of the rules they break.
+
+A rule is a name and a column expression that is true when a row breaks it
+(enumerations, required values, maximum text lengths, keys that must occur
+once). Foreign keys need the referenced table and are checked by a join to
+its distinct keys, joined as a dimension so a value shared by most rows (one
+host, one platform) never gathers them in one task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from genowatch.functions.joins import join_dimension
+
 # Allowed values of the enumerated metadata columns.
 INSTRUMENT_PLATFORMS = ("ILLUMINA", "OXFORD_NANOPORE", "ION_TORRENT", "PACBIO_SMRT", "BGISEQ",
                         "CAPILLARY", "LS454", "DNBSEQ")
 LIBRARY_LAYOUTS = ("PAIRED", "SINGLE")
 
 
-def _not_in(col: str, allowed) -> F.Column:
-    # Both columns are required, so a null is a violation too.
-    return ~F.coalesce(F.col(col).isin(*allowed), F.lit(False))
+@dataclass(frozen=True)
+class Rule:
+    name: str
+    broken: Column
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    name: str
+    columns: tuple[str, ...]
+    referenced: DataFrame
+    referenced_columns: tuple[str, ...]
+
+
+def one_of(name: str, col: str, allowed: Sequence[str]) -> Rule:
+    """``col`` must be one of ``allowed``; a null breaks the rule too."""
+    return Rule(name, ~F.coalesce(F.col(col).isin(*allowed), F.lit(False)))
+
+
+def required(name: str, col: str) -> Rule:
+    return Rule(name, F.col(col).isNull())
+
+
+def max_length(name: str, col: str, n: int) -> Rule:
+    """Text no longer than ``n`` characters (null passes)."""
+    return Rule(name, F.coalesce(F.length(col) > n, F.lit(False)))
+
+
+def unique(name: str, *cols: str) -> Rule:
+    """The non-null key ``cols`` occurs once; every copy of a repeated key
+    breaks the rule. The count is a window per key, so no key is gathered
+    with others."""
+    key_present = F.lit(True)
+    for c in cols:
+        key_present = key_present & F.col(c).isNotNull()
+    n = F.count(F.lit(1)).over(Window.partitionBy(*cols))
+    return Rule(name, key_present & (n > 1))
+
+
+def with_violations(df: DataFrame, rules: Sequence[Rule],
+                    foreign_keys: Sequence[ForeignKey] = ()) -> DataFrame:
+    """Adds ``violations``: the sorted names of the rules each row breaks
+    (empty when it breaks none). A foreign key with a null part is not
+    checked."""
+    out = df
+    flags = [F.when(r.broken, F.lit(r.name)) for r in rules]
+    for i, fk in enumerate(foreign_keys):
+        marker = f"_fk{i}"
+        keys = (fk.referenced.select(*[F.col(r).alias(c) for c, r in zip(fk.columns, fk.referenced_columns)])
+                .distinct().withColumn(marker, F.lit(True)))
+        out = join_dimension(out, keys, list(fk.columns), "left")
+        present = F.lit(True)
+        for c in fk.columns:
+            present = present & F.col(c).isNotNull()
+        flags.append(F.when(present & F.col(marker).isNull(), F.lit(fk.name)))
+    violations = F.array_sort(F.array_compact(F.array(*flags)))
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], violations.alias("violations"))
+
+
+def split_valid(df: DataFrame, rules: Sequence[Rule],
+                foreign_keys: Sequence[ForeignKey] = ()) -> tuple[DataFrame, DataFrame]:
+    """Valid rows, and quarantined rows with their ``violations``."""
+    flagged = with_violations(df, rules, foreign_keys)
+    return (flagged.where(F.size("violations") == 0).drop("violations"),
+            flagged.where(F.size("violations") > 0))
 
 
-def with_violations(meta: DataFrame) -> DataFrame:
-    """Adds ``violations``: the sorted names of the broken rules (empty when
-    the row is valid). Both copies of a repeated run are flagged."""
-    per_run = Window.partitionBy("ena_run")
-    n = F.when(F.col("ena_run").isNotNull(), F.count(F.lit(1)).over(per_run))
-    rules = [
-        F.when(n > 1, F.lit("duplicate_run")),
-        F.when(F.col("ena_run").isNull(), F.lit("null_run")),
-        F.when(_not_in("instrument_platform", INSTRUMENT_PLATFORMS), F.lit("bad_platform")),
-        F.when(_not_in("library_layout", LIBRARY_LAYOUTS), F.lit("bad_layout")),
-        F.when(F.col("clean_collection_date").isNull(), F.lit("no_valid_date")),
+def metadata_rules() -> list[Rule]:
+    """The rules on cleaned run metadata."""
+    return [
+        unique("duplicate_run", "ena_run"),
+        required("null_run", "ena_run"),
+        one_of("bad_platform", "instrument_platform", INSTRUMENT_PLATFORMS),
+        one_of("bad_layout", "library_layout", LIBRARY_LAYOUTS),
+        required("no_valid_date", "clean_collection_date"),
     ]
-    return meta.withColumn("violations", F.array_sort(F.array_compact(F.array(*rules))))
 
 
 def check_constraints(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits cleaned metadata into valid rows and quarantined rows (the
-    latter with ``violations``)."""
-    flagged = with_violations(meta)
-    valid = flagged.where(F.size("violations") == 0).drop("violations")
-    quarantined = flagged.where(F.size("violations") > 0)
-    return valid, quarantined
+    latter with ``violations``). Both copies of a repeated run are flagged."""
+    return split_valid(meta, metadata_rules())

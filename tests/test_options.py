@@ -58,3 +58,17 @@ def test_slice_report_by_codes_and_lineage(spark):
     assert [r[1] for r in rows(R.slice_report(report, countries))] == ["Italy", "Italy"]
     only = R.slice_report(report, countries, codes=("CHL", "ITA"), variant_id="Alpha")
     assert [r[1] for r in rows(only)] == ["Chile", "Italy"]
+
+
+def test_generic_rules_lengths_and_foreign_keys(spark):
+    from genowatch.operators import quality as Q
+    runs = spark.createDataFrame([("R1", "H1", "ok"), ("R2", "H9", "much too long"), ("R3", None, "ok"),
+                                  ("R1", "H1", "ok")], "ena_run string, host_id string, note string")
+    hosts = spark.createDataFrame([("H1",), ("H2",)], "id string")
+    rules = [Q.unique("duplicate_run", "ena_run"), Q.max_length("long_note", "note", 5)]
+    fks = [Q.ForeignKey("unknown_host", ("host_id",), hosts, ("id",))]
+    valid, bad = Q.split_valid(runs, rules, fks)
+    assert rows(valid) == [("R3", None, "ok")]
+    assert rows(bad, ["ena_run", "violations"]) == [
+        ("R1", ("duplicate_run",)), ("R1", ("duplicate_run",)), ("R2", ("long_note", "unknown_host"))]
+    assert bad.columns == runs.columns + ["violations"]
