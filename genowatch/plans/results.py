@@ -48,29 +48,35 @@ def _store(spark: SparkSession, name: str) -> Store:
 
 # --- metadata, countries and weeks ---------------------------------------------
 def dedup_metadata(spark, root):
+    """Raw run report without repeated run ids: a repeated id keeps only its rows with a checklist."""
     return M.dedup_metadata(_wh(spark, root).raw_meta)
 
 
 def refresh_run_metadata(spark, root):
+    """Replaces the cleaned metadata table from the raw run report and returns it as published."""
     wh, store = _wh(spark, root), _store(spark, "refresh_run_metadata")
     jobs.refresh_run_metadata(wh.raw_meta, store)
     return store.current("meta")
 
 
 def eligible_samples(spark, root):
+    """The report cohort: human runs with a valid collection date and a known country."""
     return _wh(spark, root).eligible()
 
 
 def harmonize_countries(spark, root):
+    """Every submitted country spelling with its canonical name and ISO alpha-3 code."""
     wh = _wh(spark, root)
     return M.harmonize_countries(wh.meta, wh.aliases, wh.countries)
 
 
 def with_iso_week(spark, root):
+    """Every valid collection date with its ISO year, ISO week and that week's Monday."""
     return M.iso_weeks(_wh(spark, root).meta)
 
 
 def check_constraints(spark, root):
+    """Cleaned metadata rows that break a key or domain rule, with the rules they break."""
     wh, store = _wh(spark, root), _store(spark, "check_constraints")
     valid, quarantined = Q.check_constraints(wh.meta)
     store.publish({"meta_valid": valid, "meta_quarantine": quarantined})
@@ -78,12 +84,14 @@ def check_constraints(spark, root):
 
 
 def normalize_metadata(spark, root):
+    """Publishes metadata split into run, extension and dimension tables; returns the run table."""
     wh, store = _wh(spark, root), _store(spark, "normalize_metadata")
     store.publish(N.normalize_metadata(wh.meta))
     return store.current("metadata")
 
 
 def copy_table(spark, root):
+    """A backup copy of the raw run report, written as a new table."""
     wh = _wh(spark, root)
     dest = session_store_root(spark, "copy_table") + "/run_metadata_copy"
     return _copy(spark, wh.raw_meta, dest, with_data=True)
@@ -91,80 +99,97 @@ def copy_table(spark, root):
 
 # --- case counts ----------------------------------------------------------------
 def scan_case_counts(spark, root):
+    """Weekly case counts reduced to five fields, rows without a country code dropped."""
     cc = _wh(spark, root).table("case_counts")
     return (cc.where(F.col("country_code").isNotNull())
             .select("country_code", "population", "year_week", "indicator", "weekly_count"))
 
 
 def refresh_case_counts(spark, root):
+    """Replaces the weekly cases-and-deaths table per country, keeping countries without data."""
     wh = _wh(spark, root)
     return jobs.refresh_case_counts(wh.table("case_counts"), wh.countries,
                                     _store(spark, "refresh_case_counts"))
 
 
 def new_cases(spark, root):
+    """Weekly sample counts per country beside the week's reported cases and deaths."""
     return _wh(spark, root).new_cases
 
 
 def samples_per_million(spark, root):
+    """Samples per million inhabitants per country and its base-10 logarithm."""
     wh = _wh(spark, root)
     return R.samples_per_million(wh.country_samples, wh.cases)
 
 
 def sequenced_pct(spark, root):
+    """Percent of each week's reported cases that were sequenced, per country."""
     wh = _wh(spark, root)
     return R.sequenced_pct(wh.weekly_counts, wh.cases)
 
 
 # --- deliveries -----------------------------------------------------------------
 def scan_archives(spark, root):
+    """Every delivered archive member with run, snapshot, size and a readability flag."""
     return A.scan_archives(_wh(spark, root).members)
 
 
 def route_members(spark, root):
+    """Variant-call and depth members of the archives; other members are dropped."""
     return A.route_members(_wh(spark, root).members)
 
 
 def scan_vcf(spark, root):
+    """Variant-call records of every delivered file as eight typed fields."""
     return SV.scan_vcf(_wh(spark, root).lines)
 
 
 def detect_platform(spark, root):
+    """Calling platform (default, old or new nanopore layout) of every delivered call file."""
     return SV.detect_platform(_wh(spark, root).lines)
 
 
 def parse_calls(spark, root):
+    """Typed INFO columns of every call record, read by key for all platform layouts."""
     return C.parse_calls(SV.scan_vcf(_wh(spark, root).lines))
 
 
 def explode_annotations(spark, root):
+    """One row per functional annotation entry of every call, with typed positions."""
     return C.explode_annotations(C.parse_info(SV.scan_vcf(_wh(spark, root).lines)))
 
 
 def explode_lof(spark, root):
+    """One row per loss-of-function entry of every call."""
     return C.explode_lof(C.parse_info(SV.scan_vcf(_wh(spark, root).lines)))
 
 
 def scan_coverage(spark, root):
+    """Per-position depth of every delivered depth file."""
     return SC.scan_coverage(_wh(spark, root).coverage_files)
 
 
 def vcf_integrity(spark, root):
+    """Verdict (ok, empty, corrupt) and legacy code of every delivered call file."""
     wh = _wh(spark, root)
     return I.vcf_integrity(wh.members, wh.lines).select("ena_run", "snapshot", "member",
                                                          "integrity", "code")
 
 
 def coverage_integrity(spark, root):
+    """Verdict (ok, empty, corrupt) of every delivered depth file."""
     return _wh(spark, root).cov_verdicts.select("ena_run", "snapshot", "member", "integrity")
 
 
 def new_runs(spark, root):
+    """Delivered call and depth files whose run the ledger has not seen for that file kind."""
     wh = _wh(spark, root)
     return LD.new_runs(wh.members, wh.table("load_ledger"))
 
 
 def split_by_blocklist(spark, root):
+    """Delivered run files marked good or wrong against the withdrawn-run list."""
     wh = _wh(spark, root)
     return LD.split_by_blocklist(wh.members, wh.table("blocked_runs"))
 
@@ -174,12 +199,14 @@ def _load_id() -> str:
 
 
 def ingest_vcf_archives(spark, root):
+    """Loads new call files (facts, then ledger rows) and returns the ledger rows of this load."""
     wh = _wh(spark, root)
     return jobs.ingest_vcf_archives(spark, wh.members, wh.lines, wh.table("load_ledger"),
                                     wh.table("blocked_runs"), _store(spark, "ingest_vcf"), _load_id())
 
 
 def ingest_coverage_archives(spark, root):
+    """Loads new depth files (sparse rows, then ledger rows) and returns this load's ledger rows."""
     wh = _wh(spark, root)
     return jobs.ingest_coverage_archives(spark, wh.members, wh.coverage_files,
                                          wh.table("load_ledger"), wh.table("blocked_runs"),
@@ -188,6 +215,7 @@ def ingest_coverage_archives(spark, root):
 
 # --- calls and coverage -----------------------------------------------------------
 def build_vcf_all(spark, root):
+    """Appends the wide call table of intact files and returns it as loaded."""
     wh, store = _wh(spark, root), _store(spark, "build_vcf_all")
     store.append_load(_load_id(), {"vcf_all": wh.vcf_all}, jobs.VCF_LEDGER,
                       wh.intact_vcf.select(F.current_timestamp().alias("insertion_ts"), "ena_run",
@@ -197,30 +225,36 @@ def build_vcf_all(spark, root):
 
 
 def filter_calls(spark, root):
+    """Publishes the filtered call table (frequency at least 0.1, one row per call)."""
     wh, store = _wh(spark, root), _store(spark, "filter_calls")
     store.publish({"vcf": wh.vcf})
     return store.current("vcf")
 
 
 def confident_calls(spark, root):
+    """Filtered calls that are confidently present: frequency above one half or flagged major."""
     return C.confident_calls(_wh(spark, root).vcf)
 
 
 def normalize_calls(spark, root):
+    """Publishes the integer-keyed call tables and returns the key table."""
     wh, store = _wh(spark, root), _store(spark, "normalize_calls")
     store.publish(N.normalize_calls(wh.loaded_calls))
     return store.current("vcf_key")
 
 
 def sparse_coverage(spark, root):
+    """Low-depth positions of every intact depth file; no row means well covered."""
     return _wh(spark, root).cov
 
 
 def low_coverage_codons(spark, root):
+    """Codons of gene S with a base at depth 30 or less, per run."""
     return _wh(spark, root).low_codons
 
 
 def run_summary(spark, root):
+    """Publishes the distinct run counts of calls, coverage and metadata."""
     wh, store = _wh(spark, root), _store(spark, "run_summary")
     store.publish({"unique_ena_run_summary": U.run_summary(wh.vcf, wh.cov, wh.meta)})
     return store.current("unique_ena_run_summary")
@@ -228,157 +262,191 @@ def run_summary(spark, root):
 
 # --- lineages -------------------------------------------------------------------
 def refresh_lineage_defs(spark, root):
+    """Replaces the lineage definition table from the curated definitions."""
     wh = _wh(spark, root)
     return jobs.refresh_lineage_defs(wh.table("lineage_defs"), _store(spark, "refresh_lineage_defs"))
 
 
 def lineage_matches(spark, root):
+    """Runs carrying every defining mutation of a lineage."""
     return _wh(spark, root).matches
 
 
 def lineage_base(spark, root):
+    """Per run, the fully matched lineage with the most defining mutations."""
     return L.lineage_base(_wh(spark, root).matches)
 
 
 def lineage_other(spark, root):
+    """Runs with filtered calls but no full lineage match, labelled as other variants."""
     wh = _staged_wh(spark, root)
     return L.lineage_other(wh.vcf, wh.matches)
 
 
 def lineage_not_analyzed(spark, root):
+    """Runs with metadata but no filtered call, labelled as not analysed yet."""
     wh = _wh(spark, root)
     return L.lineage_not_analyzed(wh.meta, wh.vcf)
 
 
 def lineage_assignment(spark, root):
+    """Publishes exactly one lineage label for every run known from calls or metadata."""
     wh, store = _staged_wh(spark, root), _store(spark, "lineage_assignment")
     store.publish({"lineage": wh.lineage})
     return store.current("lineage")
 
 
 def classify_runs(spark, root):
+    """Daily classification stage: publishes filtered calls, lineages and run counts together."""
     return jobs.classify_runs(_staged_wh(spark, root), _store(spark, "classify_runs"))
 
 
 def lineage_sites(spark, root):
+    """Codon positions in gene S that define each lineage."""
     return L.lineage_sites(_wh(spark, root).defs)
 
 
 def lineage_descriptions(spark, root):
+    """Distinct lineage names with their pango label and description."""
     return L.lineage_descriptions(_wh(spark, root).defs)
 
 
 def preview(spark, root):
+    """The first six rows of the lineage table by run id."""
     return U.preview(_staged_wh(spark, root).lineage, 6, ["ena_run"])
 
 
 # --- reports ----------------------------------------------------------------------
 def country_samples(spark, root):
+    """Eligible samples per country and the base-10 logarithm."""
     return _wh(spark, root).country_samples
 
 
 def samples_daily(spark, root):
+    """Eligible samples per collection day and country: the daily denominator."""
     return _wh(spark, root).samples_daily
 
 
 def lineage_share(spark, root):
+    """Publishes the daily share of each lineage among a country's samples."""
     wh, store = _staged_wh(spark, root), _store(spark, "lineage_share")
     store.publish({"app_lineage": wh.lineage_share})
     return store.current("app_lineage")
 
 
 def observed_lineages(spark, root):
+    """Lineages seen in the daily share report, without the placeholder labels."""
     return R.observed_lineages(_staged_wh(spark, root).lineage_share)
 
 
 def slice_report(spark, root):
+    """The daily share report restricted to European Union countries and the United Kingdom."""
     wh = _staged_wh(spark, root)
     return R.slice_report(wh.lineage_share, wh.countries)
 
 
 def lineage_first_seen(spark, root):
+    """Per country and lineage, the first and last sample date and the number of samples."""
     wh = _staged_wh(spark, root)
     return R.lineage_first_seen(wh.eligible(after=R.DAILY_AFTER), wh.lineage)
 
 
 def weekly_samples(spark, root):
+    """Eligible samples per country and ISO week, with the week's Monday."""
     return _wh(spark, root).weekly_samples
 
 
 def cumulative_samples(spark, root):
+    """Running total of weekly samples per country."""
     return R.cumulative_samples(_wh(spark, root).weekly_samples)
 
 
 def variants_weekly(spark, root):
+    """Weekly samples per lineage and country."""
     return _staged_wh(spark, root).variants_weekly
 
 
 def variants_wide(spark, root):
+    """Weekly lineage counts pivoted to one column per lineage, with a row total."""
     wh = _staged_wh(spark, root)
     return R.variants_wide(wh.variants_weekly, wh.lineage_names())
 
 
 def variant_master(spark, root):
+    """Dense week-by-lineage series per country with non-sequenced new cases, in long form."""
     wh = _staged_wh(spark, root)
     return R.variant_master(wh.new_cases, wh.variants_weekly, wh.lineage_names())
 
 
 def refresh_reports(spark, root):
+    """Daily stage that republishes calls, lineage chain, run summary and reports together."""
     return jobs.refresh_reports(_staged_wh(spark, root), _store(spark, "refresh_reports"))
 
 
 def table_counts(spark, root):
+    """Row count of every input table."""
     wh = _wh(spark, root)
     return U.table_counts({name: wh.table(name) for name in INPUT_TABLES})
 
 
 # --- search -----------------------------------------------------------------------
 def aa_mutations(spark, root):
+    """Search base: each eligible run's protein changes in gene S with country and date."""
     return _wh(spark, root).aa
 
 
 def custom_variant_samples(spark, root):
+    """Runs carrying both standard searched changes and not the excluded one."""
     return _wh(spark, root).search_samples()
 
 
 def custom_variant_covered(spark, root):
+    """The standard search without runs poorly covered at a searched codon."""
     return _wh(spark, root).search_covered()
 
 
 def custom_variant_countries(spark, root):
+    """Hits of the standard covered search per country."""
     return S.custom_variant_countries(_staged_wh(spark, root).search_covered())
 
 
 def custom_variant_timeline(spark, root):
+    """Daily hits and other samples per country for the standard search, zero-filled."""
     return _staged_wh(spark, root).search_timeline()
 
 
 def top_country_timeline(spark, root):
+    """The search timeline of the country with the most hits."""
     wh = _staged_wh(spark, root)
     return S.top_country_timeline(S.custom_variant_countries(wh.search_covered()),
                                   wh.search_timeline())
 
 
 def lookup_mutations(spark, root):
+    """Every stored search piece in protein notation with the number of filtered calls carrying it."""
     wh = _wh(spark, root)
     return S.lookup_mutations(wh.table("mutation_searches"), wh.vcf)
 
 
 def run_mutation_search(spark, root):
+    """Every stored search answered at once: matching runs per search and country."""
     wh = _staged_wh(spark, root)
     return S.run_mutation_search(wh.table("mutation_searches"), wh.aa, wh.low_codons)
 
 
 # --- loader log -------------------------------------------------------------------
 def new_file_count(spark, root):
+    """Files loaded since the last successful staging step: the gate of the refresh."""
     return O.new_file_count(_wh(spark, root).table("operation_log"))
 
 
 def operation_transitions(spark, root):
+    """Every loader event with the stage and exit code of the event before it."""
     return O.operation_transitions(_wh(spark, root).table("operation_log"))
 
 
 def latest_operations(spark, root):
+    """The newest loader event."""
     return O.latest_operations(_wh(spark, root).table("operation_log"), 1)
 
 
