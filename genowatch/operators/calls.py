@@ -45,7 +45,12 @@ def _double_text(v: Column) -> Column:
 def parse_info(records: DataFrame) -> DataFrame:
     """Adds the typed INFO columns to scanned records, reading INFO by key so
     every platform layout parses alike. A row whose INFO repeats a key gets
-    null in all parsed columns."""
+    null in all parsed columns.
+
+    The key-value map is built once per record in its own projection; the
+    optimizer keeps that projection apart because the map is referenced by
+    every parsed column and is not cheap, so the split and the key checks
+    run once per record rather than once per column."""
     info = F.col("info")
     items = F.filter(F.split(info, ";"), lambda x: x != F.lit(""))
     keys = info_keys(info)
@@ -53,22 +58,23 @@ def parse_info(records: DataFrame) -> DataFrame:
     values = F.transform(items, lambda x: F.when(F.instr(x, "=") > 0,
                                                  F.substring(x, F.instr(x, "=") + 1, 1 << 20)))
     repeated = F.size(F.array_distinct(keys)) < F.size(keys)
-    info_map = F.when(~repeated, F.map_from_arrays(keys, values))
+    mapped = records.select(
+        "*",
+        F.when(~repeated, F.map_from_arrays(keys, values)).alias("_info"),
+        F.when(~repeated, F.array_contains(keys, F.lit("INDEL"))).alias("_has_indel"))
 
     def get(k: str) -> Column:
-        return F.element_at(info_map, F.lit(k))
-
-    def present(k: str) -> Column:
-        return F.when(~repeated, F.array_contains(keys, F.lit(k)))
+        return F.element_at(F.col("_info"), F.lit(k))
 
     dp4 = F.split(get("DP4"), ",")
     indel_value = get("INDEL")
-    indel = (F.when(repeated | ~present("INDEL"), F.lit(None).cast("boolean"))
+    has_indel = F.coalesce(F.col("_has_indel"), F.lit(False))
+    indel = (F.when(~has_indel, F.lit(None).cast("boolean"))
              .when(indel_value.isNull() | (indel_value == ""), F.lit(True))
              .when(_double_text(indel_value) == 0, F.lit(False))
-             .when(present("INDEL"), F.lit(True)))
-    return records.select(
-        "*",
+             .otherwise(F.lit(True)))
+    return mapped.select(
+        *[F.col(f"`{c}`") for c in records.columns],
         integer_text(get("DP")).alias("dp"),
         _double_text(get("AF")).alias("af"),
         integer_text(get("SB")).alias("sb"),
