@@ -141,3 +141,14 @@ def test_stored_searches_default_list_and_case(spark):
     got = rows(S.run_mutation_search(searches, aa, low))
     # search 3 falls back to seven defaults, which no run carries in full
     assert got == [(1, "Chile", 1), (1, "Italy", 1), (4, "Italy", 2)]
+
+
+def test_runs_per_country_counts_canonical_names(spark):
+    meta = spark.createDataFrame([("USA",), ("United States",), ("Chile",), (None,), ("Atlantis",)],
+                                 "clean_country string")
+    aliases = spark.createDataFrame([("USA", "United States")], "alias string, country_name string")
+    lookup = spark.createDataFrame([("USA", "US", "United States", "United States"),
+                                    ("CHL", "CL", "Chile", "Chile"), ("NAM", "NA", "Namibia", "Namibia")],
+                                   "iso_a3 string, iso_a2 string, country_name string, country_name_local string")
+    got = rows(M.runs_per_country(meta, aliases, lookup), ["iso_a3", "n_runs"])
+    assert got == [("CHL", 1), ("NAM", 0), ("USA", 2)]
