@@ -136,14 +136,18 @@ def weekly_cases(case_counts: DataFrame, countries: DataFrame) -> DataFrame:
             .select(*CASE_COLUMNS))
 
 
-def new_cases(weekly_counts: DataFrame, cases: DataFrame) -> DataFrame:
+def new_cases(weekly_counts: DataFrame, cases: DataFrame, with_date: bool = False) -> DataFrame:
     """Weekly sample counts beside the week's cases and deaths (null where no
-    case row matches the country's canonical name, year and week)."""
+    case row matches the country's canonical name, year and week); with
+    ``with_date`` also the week's Monday, for plotting on a date axis."""
     w = weekly_counts.select("country", "date_year", "date_week", "weekly_sample")
     c = cases.select(F.col("country_name").alias("country"), "date_year", "date_week",
                      "iso_a3", "iso_a2", "country_name_local", "population",
                      "ecdc_covid_country_weekly_cases", "ecdc_covid_country_weekly_deaths")
-    return w.join(c, ["country", "date_year", "date_week"], "left")
+    out = w.join(c, ["country", "date_year", "date_week"], "left")
+    if with_date:
+        out = out.withColumn("date", monday_of_iso_week("date_year", "date_week"))
+    return out
 
 
 def samples_per_million(country_counts: DataFrame, cases: DataFrame) -> DataFrame:

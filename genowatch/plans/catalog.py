@@ -41,6 +41,7 @@ RESULT_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "app_lineage_def_description": lambda wh: L.lineage_descriptions(wh.defs),
     "new_cases": lambda wh: wh.new_cases,
     "app_new_cases": lambda wh: wh.new_cases,
+    "new_cases_jhd": lambda wh: R.new_cases(wh.weekly_counts, wh.cases, with_date=True),
     "variants_weekly": lambda wh: wh.variants_weekly,
     "app_variants_weekly": lambda wh: wh.variants_weekly,
     "worldplot_data": lambda wh: wh.weekly_samples,

@@ -72,3 +72,14 @@ def test_generic_rules_lengths_and_foreign_keys(spark):
     assert rows(bad, ["ena_run", "violations"]) == [
         ("R1", ("duplicate_run",)), ("R1", ("duplicate_run",)), ("R2", ("long_note", "unknown_host"))]
     assert bad.columns == runs.columns + ["violations"]
+
+
+def test_new_cases_with_monday(spark):
+    weekly = spark.createDataFrame([("Italy", 2020, 53, 4)],
+                                   "country string, date_year int, date_week int, weekly_sample long")
+    cases = spark.createDataFrame([("ITA", "IT", "Italy", "Italia", 60, 2020, 53, 100, 3)],
+                                  "iso_a3 string, iso_a2 string, country_name string, country_name_local string, "
+                                  "population long, date_year int, date_week int, "
+                                  "ecdc_covid_country_weekly_cases long, ecdc_covid_country_weekly_deaths long")
+    r = R.new_cases(weekly, cases, with_date=True).collect()[0]
+    assert (r["date"], r["ecdc_covid_country_weekly_cases"]) == (dt.date(2020, 12, 28), 100)
