@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 # Row order and Parquet bloom filters of published tables that are searched by
@@ -110,20 +111,33 @@ class Store:
     def ledger(self, ledger_name: str) -> DataFrame | None:
         """Ledger rows of the effective attempt of every load: the newest
         attempt of each load id."""
-        path = self.path(ledger_name)
-        if not self._exists(path):
+        rows = self._read_if_any(self.path(ledger_name))
+        if rows is None:
             return None
-        rows = self.spark.read.parquet(path)
         newest = rows.groupBy("load_id").agg(F.max("attempt").alias("attempt"))
         return rows.join(newest, ["load_id", "attempt"], "left_semi")
 
     def loaded(self, name: str, ledger_name: str) -> DataFrame | None:
         """Fact rows of the effective attempt of every load the ledger records."""
-        path, led = self.path(name), self.ledger(ledger_name)
-        if led is None or not self._exists(path):
+        led = self.ledger(ledger_name)
+        facts = self._read_if_any(self.path(name))
+        if led is None or facts is None:
             return None
         loads = led.select("load_id", "attempt").distinct()
-        return self.spark.read.parquet(path).join(loads, ["load_id", "attempt"], "left_semi")
+        return facts.join(loads, ["load_id", "attempt"], "left_semi")
+
+    def _read_if_any(self, path: str) -> DataFrame | None:
+        """The table at ``path``, or None when nothing with rows was written
+        there yet (a load of an empty batch leaves a folder without data
+        files)."""
+        if not self._exists(path):
+            return None
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
 
     # --- published tables ---------------------------------------------------
     def publish(self, tables: Mapping[str, DataFrame], version: str | None = None,

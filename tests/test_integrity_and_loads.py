@@ -131,3 +131,10 @@ def test_half_finished_load_is_invisible_and_retry_supersedes(spark, scratch):
     store.append_load("load-1", {"facts": facts.union(facts)}, "ledger", ledger)
     assert store.loaded("facts", "ledger").count() == 3
     assert store.ledger("ledger").count() == 2
+
+
+def test_empty_first_load_reads_as_no_rows(spark, scratch):
+    store = Store(spark, scratch)
+    empty = spark.createDataFrame([], "ena_run string, snapshot string, integrity string, file_kind string")
+    store.append_load("load-0", {"facts": spark.createDataFrame([], "ena_run string")}, "ledger", empty)
+    assert store.ledger("ledger") is None and store.loaded("facts", "ledger") is None
