@@ -103,3 +103,18 @@ def test_samples_per_million_rounding_and_log(spark):
     assert got["A"]["relative_n_sample"] == 1.5 and abs(got["A"]["relative_log_n_sample"] - 0.176091) < 1e-6
     assert got["B"]["relative_n_sample"] == 0.0 and got["B"]["relative_log_n_sample"] is None
     assert got["C"]["population"] is None and got["C"]["relative_n_sample"] is None
+
+
+def test_wide_and_master_reports_agree_with_weekly_counts(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.01")
+    names = wh.lineage_names()
+    wide = R.variants_wide(wh.variants_weekly, names)
+    assert wide.columns[:3] == ["country", "date_year", "date_week"] and wide.columns[3:-1] == names
+    # the row total equals the week's samples: every sample has one label
+    totals = rows(wide, ["country", "date_year", "date_week", "cases_with_variant_id"])
+    assert totals == rows(wh.weekly_counts, ["country", "date_year", "date_week", "weekly_sample"])
+    master = R.variant_master(wh.new_cases, wh.variants_weekly, names)
+    assert master.count() == wh.new_cases.count() * (len(names) + 1)
+    rel = R.variant_master(wh.new_cases, wh.variants_weekly, names, relative=True, non_sequenced=False)
+    sums = rel.groupBy("country", "date_year", "date_week").agg(F.sum("value").alias("s")).collect()
+    assert sums and all(abs(r["s"] - 100.0) < 1e-9 for r in sums if r["s"] is not None)
