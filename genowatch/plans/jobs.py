@@ -54,10 +54,10 @@ def vcf_load(members: DataFrame, lines: DataFrame, ledger: DataFrame | None, blo
     are staged once, so the pass over the lines that judges every file is not
     repeated for the facts and again for the ledger."""
     pending = pending_files(members, VCF_SUFFIX, "vcf", ledger, blocked_lines, load_id)
+    # Per-file statistics are reduced map-side from every line, and only the
+    # per-file rows meet the pending files: no line is shuffled for them.
     verdicts = I.vcf_integrity(pending.select("archive", "member", "size_bytes", "readable"),
-                               lines.join(pending.select("snapshot", "member"),
-                                          ["snapshot", "member"], "left_semi"),
-                               with_code=False)
+                               lines, with_code=False)
     if store is not None:
         verdicts = store.stage("vcf_verdicts", verdicts)
     intact = I.intact_files(verdicts)
