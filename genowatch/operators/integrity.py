@@ -49,6 +49,7 @@ def vcf_integrity(members: DataFrame, lines: DataFrame, with_code: bool = True)
 
 
 def legacy_code(integrity):
+    """Numeric verdict of the first-generation ledger: 0 ok, 1 empty, 2 corrupt."""
     return (F.when(integrity == OK, F.lit(0)).when(integrity == EMPTY, F.lit(1))
             .when(integrity == CORRUPT, F.lit(2)).cast("int"))
 

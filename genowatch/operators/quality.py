@@ -26,12 +26,17 @@ LIBRARY_LAYOUTS = ("PAIRED", "SINGLE")
 
 @dataclass(frozen=True)
 class Rule:
+    """A named row rule; ``broken`` is true for a row that breaks it."""
+
     name: str
     broken: Column
 
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """``columns`` of the checked rows must occur as ``referenced_columns`` of
+    ``referenced`` (rows with a null key part are not checked)."""
+
     name: str
     columns: tuple[str, ...]
     referenced: DataFrame
@@ -44,6 +49,7 @@ def one_of(name: str, col: str, allowed: Sequence[str]) -> Rule:
 
 
 def required(name: str, col: str) -> Rule:
+    """``col`` must not be null."""
     return Rule(name, F.col(col).isNull())
 
 

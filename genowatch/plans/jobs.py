@@ -120,6 +120,7 @@ def ingest_coverage_archives(spark: SparkSession, members: DataFrame, coverage_f
 
 
 def loaded_ledger(store: Store, name: str, load_id: str) -> DataFrame:
+    """Ledger rows written by the effective attempt of one load."""
     led = store.ledger(name)
     return led.where(F.col("load_id") == load_id).select("ena_run", "snapshot", "integrity")
 

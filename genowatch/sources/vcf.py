@@ -19,10 +19,12 @@ NULL_TOKENS = ("", ".", "NA")
 
 
 def is_record(line: Column) -> Column:
+    """True for a record line (not a ``#`` header line)."""
     return ~line.startswith("#")
 
 
 def vcf_fields(line: Column) -> Column:
+    """The tab-separated fields of a line."""
     return F.split(line, "\t")
 
 
@@ -69,6 +71,7 @@ def info_keys(info: Column) -> Column:
 
 
 def has_repeated_info_key(info: Column) -> Column:
+    """True when an INFO text names one key twice."""
     keys = info_keys(info)
     return F.size(F.array_distinct(keys)) < F.size(keys)
 
