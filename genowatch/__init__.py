@@ -10,8 +10,11 @@ Layout:
 
 * ``functions``  column-level helpers (file names, ISO weeks, mutation names,
   dense keys) that stay inside Catalyst expressions;
-* ``sources``    readers that turn delivered files into typed rows;
-* ``operators``  DataFrame -> DataFrame jobs, one per warehouse step;
+* ``sources``    readers that turn deliveries into typed rows: the tar-archive
+  data source, VCF records, depth arrays, run reports, definition, lookup and
+  primer files;
+* ``operators``  DataFrame -> DataFrame jobs, one per warehouse step, plus the
+  row-rule checker that quarantines rows breaking key and domain rules;
 * ``plans``      end-to-end jobs over a folder of input tables, plus the
   storage layer that appends loads and publishes derived tables;
 * ``streaming``  Structured Streaming drivers for the drop folder and the
