@@ -8,8 +8,9 @@ jobs over Parquet.
 
 Layout:
 
-* ``functions``  column-level helpers (file names, ISO weeks, mutation names,
-  dense keys) that stay inside Catalyst expressions;
+* ``functions``  column-level helpers that stay inside Catalyst expressions
+  (file names, ISO weeks, mutation names), plus two DataFrame building
+  blocks: dense integer keys and the size-checked dimension join;
 * ``sources``    readers that turn deliveries into typed rows: the tar-archive
   data source, VCF records, depth arrays, run reports, definition, lookup and
   primer files;
