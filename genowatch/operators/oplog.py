@@ -71,6 +71,10 @@ def operation_transitions(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
 def latest_operations(log: DataFrame, n: int | None = 1) -> DataFrame:
     """The ``n`` newest events, newest first (``n=None`` for the whole log);
-    planned as a top-k, not a full sort."""
-    out = log.select("event_ts", "stage", "exit_code", "extra_info").orderBy(F.col("event_ts").desc())
+    planned as a top-k, not a full sort. Events with equal timestamps are
+    ordered by stage, exit code and text, all descending, so the choice among
+    them is repeatable."""
+    out = log.select("event_ts", "stage", "exit_code", "extra_info").orderBy(
+        F.col("event_ts").desc_nulls_last(), F.col("stage").desc_nulls_last(),
+        F.col("exit_code").desc_nulls_last(), F.col("extra_info").desc_nulls_last())
     return out.limit(n) if n is not None else out

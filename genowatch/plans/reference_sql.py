@@ -649,6 +649,13 @@ WHERE l.variant_id NOT IN ('Other variant', 'Not analysed yet ')
 GROUP BY e.country, l.variant_id"""
 
 
+LATEST_OPERATIONS_SQL = """
+SELECT event_ts, stage, exit_code, extra_info FROM operation_log
+ORDER BY event_ts DESC NULLS LAST, stage DESC NULLS LAST, exit_code DESC NULLS LAST,
+         extra_info DESC NULLS LAST
+LIMIT 1"""
+
+
 def all_sql() -> dict[str, str]:
     """Result name -> reference SQL, for every result SQL can state."""
     out = {}

@@ -81,3 +81,9 @@ def test_normalized_metadata_round_trips_dimension_values(spark, data_dir):
             # a run kept twice by the checklist rule keeps one of its rows
             matched = resolved.join(original, "ena_run").where(same).select("ena_run").distinct().count()
             assert matched == runs, (folder, name)
+
+
+def test_latest_operation_ties_are_broken_repeatably(spark):
+    log = _log(spark, [(3, 5, 2, 0, "b"), (3, 5, 2, 1, "a"), (3, 5, 1, 9, None), (2, 1, 6, 0, None)])
+    got = O.latest_operations(log, 2).collect()
+    assert [(r["stage"], r["exit_code"]) for r in got] == [(2, 1), (2, 0)]
