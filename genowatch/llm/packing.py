@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, vocabulary_path: str, sequence_length: int, end_
                 out.append([{"start": a, "length": b - a, "ids": ids[a:b].tobytes()}
                             for a, b in zip(starts, [*starts[1:], len(ids)])])
             yield pd.Series(out, dtype=object)
-    return docs.withColumn(name, cut(F.col("text")))
+    return docs.withColumn(name, cut.asNondeterministic()("text"))  # so that its parts are not computed one by one
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

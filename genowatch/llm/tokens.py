@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 600_000
 BATCH_CHARACTERS = 4_000_000
 # Two private characters: the start of a text, and a space at which it isn't cut.
 START, KEPT_SPACE = "", ""
@@ -63,12 +63,14 @@ class WordEncoder:
 
     def coded(self, words: list[str]) -> list[bytes]:
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := [w for w in words if w not in known]:
-            codes = self.tokenizer.encode_batch_fast(list(map(self.plain, new)), add_special_tokens=False)
-            known.update((w, array("I", code.ids).tobytes()) for w, code in zip(new, codes))
-        return list(map(known.__getitem__, words))
+        out = list(map(known.get, words))
+        if new := [i for i, code in enumerate(out) if code is None]:
+            codes = self.tokenizer.encode_batch_fast([self.plain(words[i]) for i in new], add_special_tokens=False)
+            for i, code in zip(new, codes):
+                out[i] = array("I", code.ids).tobytes()
+                if len(known) < REMEMBERED_WORDS:  # frequent words come early, so the first ones are worth keeping
+                    known[words[i]] = out[i]
+        return out
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and the last one's end."""
