@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 600_000
-BATCH_CHARACTERS = 4_000_000
+REMEMBERED_WORDS = 500_000
+BATCH_CHARACTERS = 2_000_000
 # Two private characters: the start of a text, and a space at which it isn't cut.
 START, KEPT_SPACE = "", ""
 SPACE_BESIDE_SPACE = re.compile(r" (?=\s)|(?<=\s) ")
