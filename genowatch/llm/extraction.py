@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genowatch.functions.joins import join_dimension
-from genowatch.llm.common import fresh_name
+from genowatch.llm.common import fresh_name, stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
@@ -126,11 +126,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
             out.append([{"kind": kind, "key": key, "n": n} for (kind, key), n in found.items()] + [{"kind": "page", "key": "", "n": 1}])
         return pd.Series(out, dtype=object)
 
-    tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(counted("html")).alias("t"))
+    tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(counted.asNondeterministic()("html")).alias("t"))
     key = F.when(F.col("t.kind") == "text", F.md5(F.col("t.key").cast("binary"))).otherwise(F.col("t.key"))
     # Tokens with equal counts on all pages have equal vectors; copies of a page count as one.
-    seen = (tokens.select("host", F.col("t.kind").alias("kind"), key.alias("key"), "page", F.xxhash64("page", "t.n").alias("cell")).distinct()
-            .groupBy("host", "kind", "key").agg(F.count("*").alias("pages"), F.bit_xor("cell").alias("vector")))
+    seen = stage(tokens.select("host", F.col("t.kind").alias("kind"), key.alias("key"), "page", F.xxhash64("page", "t.n").alias("cell")).distinct()
+            .groupBy("host", "kind", "key").agg(F.count("*").alias("pages"), F.bit_xor("cell").alias("vector")), "page-tokens")
     size = seen.filter("kind = 'page'").select("host", F.col("pages").alias("all_pages"), F.col("vector").alias("once"))
     common = join_dimension(seen.filter("kind != 'page'"), size, "host").filter("2 * pages >= all_pages")  # so at most two pages' worth of tokens
     by_key = common.groupBy("host", "key").agg(

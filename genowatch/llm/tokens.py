@@ -21,6 +21,7 @@ REMEMBERED_WORDS = 500_000
 BATCH_CHARACTERS = 2_000_000
 # Two private characters: the start of a text, and a space at which it isn't cut.
 START, KEPT_SPACE = "", ""
+STOP_AFTER_LETTER = re.compile(r"(?<=[a-zA-Z])([.,])(?= )")
 SPACE_BESIDE_SPACE = re.compile(r" (?=\s)|(?<=\s) ")
 
 
@@ -44,6 +45,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         # White space belongs to the tokens of a byte-level vocabulary and to none of one with word ends.
         self.drops_space = self.ids(" a") == self.ids("a")
+        self.drops_case = self.ids("A") == self.ids("a")
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -52,7 +54,9 @@ class WordEncoder:
     def marked(self, text: str) -> str:
         """The text with a mark at its start, and spaces only where a cut is safe."""
         if self.drops_space:
-            return text.replace("\n", " ")
+            # Ways to write a word that make no difference to its ids, so that fewer distinct ones are left.
+            text = text.encode().lower().decode() if self.drops_case else text  # ASCII only, as its other rules stay the vocabulary's
+            return STOP_AFTER_LETTER.sub(r" \1", text.replace("\n", " "))
         return START + (SPACE_BESIDE_SPACE.sub(KEPT_SPACE, text) if SPACE_BESIDE_SPACE.search(text) else text)
 
     def plain(self, word: str) -> str:

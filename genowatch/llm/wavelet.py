@@ -44,23 +44,27 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         matrix = cls(len(ids), [], [], [])
-        for bit in reversed(range(int(ids.max(initial=0)).bit_length())):
-            ones = (ids >> bit & 1).astype(bool)
+        bits = int(ids.max(initial=0)).bit_length()
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
+        for bit in reversed(range(bits)):
+            ones = ids & ids.dtype.type(1 << bit) != 0
             packed = np.packbits(ones)
             blocks = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8), dtype=np.int64)
             matrix.planes.append(packed)
             matrix.ranks.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4"))
             matrix.zeros.append(int(len(ids) - ones.sum()))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return matrix
 
     def decode(self) -> np.ndarray:
         """All ids: from the last plane up, each plane deals what lies below it back to its places."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
+        places = np.arange(self.n, dtype=np.int32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones = np.unpackbits(plane, count=self.n).astype(bool)
+            ones = np.unpackbits(plane, count=self.n).view(bool)
+            ids[zeros:] |= ids.dtype.type(1 << level)
             above = np.empty_like(ids)
-            above[~ones], above[ones] = ids[:zeros], ids[zeros:] | np.uint32(1 << level)
+            above[np.concatenate([np.compress(~ones, places), np.compress(ones, places)])] = ids
             ids = above
         return ids
 
