@@ -29,7 +29,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     reads it back: later jobs, and tasks rerun after a lost executor, start
     from those files."""
     path = f"{session_store_root(df.sparkSession, name)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
