@@ -150,6 +150,6 @@ def extract_main_text(pages: DataFrame, name: str = "main_text") -> DataFrame:
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series, elements: pd.Series, wording: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set(e), set(w)) for h, e, w in zip(html, elements, wording)], dtype=object)
-    joined = join_dimension(pages.withColumn(key, host), templates, key)
+        return pd.Series([main_text(h, set(() if e is None else e), set(() if w is None else w)) for h, e, w in zip(html, elements, wording)], dtype=object)
+    joined = join_dimension(pages.withColumn(key, host), templates, key, "left")  # a host of empty pages has no template
     return joined.select(*[joined[c] for c in pages.columns], extracted("html", elements, wording).alias(name))

@@ -105,7 +105,7 @@ def fit_languages(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     sums = (chosen.select("lang", "text").mapInPandas(summed, "lang string, at int, value double")
             .groupBy("lang", "at").agg(F.sum("value").alias("value")).toPandas())
     table = sums.pivot(index="lang", columns="at", values="value")
-    vectors = table.to_numpy(float).reshape(len(table), -1)
+    vectors = table.to_numpy(float).reshape(len(table), DIMENSIONS)
     return LanguageModel(table.index.tolist(), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
@@ -117,7 +117,7 @@ def language_of(model: LanguageModel):
         for texts in batches:
             out = [pd.DataFrame({"lang_pred": pd.Series(dtype=object), "score": pd.Series(dtype=float)})]
             for block in profile_blocks(texts.tolist()):
-                cosines = np.hstack([block @ model.prototypes.T.reshape(block.shape[1], -1), np.zeros((len(block), 1))])
+                cosines = np.hstack([block @ model.prototypes.T, np.zeros((len(block), 1))])
                 best = np.where(block.any(1) & (len(names) > 1), cosines[:, :-1].argmax(1) if len(names) > 1 else 0, len(names) - 1)
                 out.append(pd.DataFrame({"lang_pred": names[best], "score": cosines[np.arange(len(best)), best].clip(0, 1)}))
             yield pd.concat(out, ignore_index=True)
