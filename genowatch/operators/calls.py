@@ -56,7 +56,7 @@ def parse_info(records: DataFrame) -> DataFrame:
     keys = info_keys(info)
     # The value is everything after the first '='.
     values = F.transform(items, lambda x: F.when(F.instr(x, "=") > 0,
-                                                 F.substring(x, F.instr(x, "=") + 1, 1 << 20)))
+                                                 F.substr(x, F.instr(x, "=") + 1)))
     repeated = F.size(F.array_distinct(keys)) < F.size(keys)
     mapped = records.select(
         "*",

@@ -120,10 +120,11 @@ def slice_report(report: DataFrame, countries: DataFrame, codes=EU_UK_CODES,
 
 def weekly_cases(case_counts: DataFrame, countries: DataFrame) -> DataFrame:
     """Weekly cases and deaths per country: rows without a country code are
-    dropped, exact repeats count once, ``indicator`` is pivoted into two
+    dropped, rows that agree in all columns used count once, ``indicator`` is pivoted into two
     columns per (code, population, week), and the country list is left-joined
     to the result so a country without data keeps one all-null row."""
-    counts = (case_counts.where(F.col("country_code").isNotNull()).distinct()
+    used = case_counts.select("country_code", "population", "year_week", "indicator", "weekly_count")
+    counts = (used.where(F.col("country_code").isNotNull()).distinct()
               .groupBy("country_code", "population", "year_week")
               .agg(F.sum(F.when(F.col("indicator") == "cases", F.col("weekly_count")))
                    .alias("ecdc_covid_country_weekly_cases"),

@@ -9,6 +9,7 @@ runs are reduced per ``(request, run)`` with partial aggregation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -57,13 +58,9 @@ def custom_variant_samples(aa: DataFrame, included: Sequence[str],
 
 
 def searched_codons(included: Sequence[str], excluded: Sequence[str] = ()) -> list[int]:
-    """Codon numbers (digits) of the searched changes."""
-    out = []
-    for name in list(included) + list(excluded):
-        digits = "".join(ch for ch in name if ch.isdigit())
-        if digits:
-            out.append(int(digits))
-    return sorted(set(out))
+    """Codon numbers of the searched changes; a change over several codons counts as its first."""
+    found = (re.search(r"[0-9]+", name) for name in [*included, *excluded])
+    return sorted({int(codon[0]) for codon in found if codon})
 
 
 def custom_variant_covered(samples: DataFrame, low_codons: DataFrame, included: Sequence[str],

@@ -241,7 +241,8 @@ lineage_share AS (
   FROM share_counts s JOIN daily d USING (collection_date, country))"""
 
 CASES = """
-cc AS (SELECT DISTINCT * FROM case_counts WHERE country_code IS NOT NULL),
+cc AS (SELECT DISTINCT country_code, population, year_week, indicator, weekly_count FROM case_counts
+       WHERE country_code IS NOT NULL),
 piv AS (
   SELECT country_code, population, year_week,
          CAST(sum(CASE WHEN indicator = 'cases' THEN weekly_count END) AS BIGINT) AS cases,

@@ -99,8 +99,13 @@ class Store:
         return attempt
 
     def _append(self, df: DataFrame, name: str, load_id: str, attempt: str) -> None:
-        (df.withColumn("load_id", F.lit(load_id)).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("load_id", "attempt").parquet(self.path(name)))
+        rows = df.withColumn("load_id", F.lit(load_id)).withColumn("attempt", F.lit(attempt))
+        # A partitioned write of no rows leaves no file, so the columns are kept apart.
+        self.spark.createDataFrame([], rows.schema).coalesce(1).write.mode("ignore").parquet(self._columns_path(name))
+        rows.write.mode("append").partitionBy("load_id", "attempt").parquet(self.path(name))
+
+    def _columns_path(self, name: str) -> str:
+        return f"{self.path('_columns')}/{name}"
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Writes ``df`` once to a fresh staging folder and returns it read back."""
@@ -111,7 +116,7 @@ class Store:
     def ledger(self, ledger_name: str) -> DataFrame | None:
         """Ledger rows of the effective attempt of every load: the newest
         attempt of each load id."""
-        rows = self._read_if_any(self.path(ledger_name))
+        rows = self._read_if_any(ledger_name)
         if rows is None:
             return None
         newest = rows.groupBy("load_id").agg(F.max("attempt").alias("attempt"))
@@ -120,23 +125,21 @@ class Store:
     def loaded(self, name: str, ledger_name: str) -> DataFrame | None:
         """Fact rows of the effective attempt of every load the ledger records."""
         led = self.ledger(ledger_name)
-        facts = self._read_if_any(self.path(name))
+        facts = self._read_if_any(name)
         if led is None or facts is None:
             return None
         loads = led.select("load_id", "attempt").distinct()
         return facts.join(loads, ["load_id", "attempt"], "left_semi")
 
-    def _read_if_any(self, path: str) -> DataFrame | None:
-        """The table at ``path``, or None when nothing with rows was written
-        there yet (a load of an empty batch leaves a folder without data
-        files)."""
-        if not self._exists(path):
+    def _read_if_any(self, name: str) -> DataFrame | None:
+        """A table of loads: without rows where loads brought none, None before the first load."""
+        if not self._exists(self._columns_path(name)):
             return None
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return self.spark.read.parquet(self._columns_path(name))
             raise
 
     # --- published tables ---------------------------------------------------

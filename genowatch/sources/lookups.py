@@ -12,36 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _schema(cols: str, types: str) -> str:
-    """A DDL schema from column names and one type letter per column
-    (``c`` text, ``i`` integer), the way the lookup files document them."""
-    kinds = {"c": "string", "i": "int"}
-    names = cols.split()
-    assert len(names) == len(types), (names, types)
-    return ", ".join(f"{n} {kinds[t]}" for n, t in zip(names, types))
-
-
-# Column layout of each lookup file: names, types, separator, header line.
+# Columns of each lookup file as its header names them, its separator, and whether it has a header line.
 LOOKUPS = {
-    "amino_acid_symbol": (_schema("aa_full_name aa_three_letter_symbol aa_single_letter_symbol", "ccc"),
-                          "\t", True),
-    "country_iso": (_schema("iso_a3 iso_a2 country_name country_name_local", "cccc"), "\t", True),
-    "gene": (_schema("row_index gene_id gene_name", "icc"), ",", True),
-    "table_description": (_schema("type table_name title description", "cccc"), "\t", True),
-    "column_description": (_schema("table_name column_name description", "ccc"), "\t", True),
-    "pcr_primers": (_schema(
-        "target_gene origin country type primer_name primer_set original_primer_name target_sequence "
-        "target_sequence_start_post target_sequence_end_pos primer_size_bp reference_genome update_time "
-        "doi reference other_reference", "cccccccciiiccccc"), "\t", True),
-    "lamp_primers": (_schema(
-        "target_gene origin country cat_type primer_set primer_name primer_name_type type "
-        "original_primer_name primer_sequence_5_3 target_sequence_start_pos target_sequence_end_pos "
-        "primer_size_bp reference_genome update_time doi reference", "cccccccccciiicccc"), "\t", True),
+    "amino_acid_symbol": ("aa_full_name string, aa_three_letter_symbol string, aa_single_letter_symbol string", "\t", True),
+    "country_iso": ("iso_a3 string, iso_a2 string, country_name string, country_name_local string", "\t", True),
+    "gene": ("row_index int, gene_id string, gene_name string", ",", True),
+    "table_description": ("type string, table_name string, title string, description string", "\t", True),
+    "column_description": ("table_name string, column_name string, description string", "\t", True),
+    "pcr_primers": (
+        "target_gene string, origin string, country string, type string, primer_name string, primer_set "
+        "string, original_primer_name string, target_sequence string, target_sequence_start_pos int, "
+        "target_sequence_end_pos int, primer_size_bp int, reference_genome string, update_time string, "
+        "doi string, reference string, other_reference string", "\t", True),
+    "lamp_primers": (
+        "target_gene string, origin string, country string, cat_type string, primer_set string, "
+        "primer_name string, primer_name_type string, type string, original_primer_name string, "
+        "primer_sequence_5_3 string, target_sequence_start_pos int, target_sequence_end_pos int, "
+        "primer_size_bp int, reference_genome string, update_time string, doi string, reference string", "\t", True),
 }
 
-BED6 = _schema("chrom start end name primerpool strand", "ciicic")
-BED7 = _schema("chrom start end name primerpool strand sequence", "ciicicc")
-PRIMER_SEQUENCES = _schema("name pool sequence length gc_pct tm", "cccccc")
+BED6 = "chrom string, start int, end int, name string, primerpool int, strand string"
+BED7 = BED6 + ", sequence string"
+PRIMER_SEQUENCES = "name string, pool string, sequence string, length string, gc_pct string, tm string"
 
 
 def _read(spark: SparkSession, path: str, schema: str, sep: str, header: bool) -> DataFrame:

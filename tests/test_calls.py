@@ -139,3 +139,9 @@ def test_empty_info_items_are_not_keys(spark):
                                  ("s_0.tar.gz", "vcf/R2.annot.vcf.gz", 9, True)])
     assert rows(vcf_integrity(members, lines), ["ena_run", "integrity"]) == [
         ("R1", "ok"), ("R2", "corrupt file")]
+
+
+def test_long_annotations_are_kept_whole(spark):
+    many = ",".join(["T|intron_variant|LOW|S"] * 60_000)
+    calls = C.parse_info(scan_vcf(lines_df(spark, vcf_file("dl-2021-01-04", "ERR1", [record(1, "A", "T", f"DP=5;ANN={many}")]))))
+    assert calls.select(F.length("ann")).first()[0] == len(many) > 1 << 20

@@ -137,4 +137,12 @@ def test_empty_first_load_reads_as_no_rows(spark, scratch):
     store = Store(spark, scratch)
     empty = spark.createDataFrame([], "ena_run string, snapshot string, integrity string, file_kind string")
     store.append_load("load-0", {"facts": spark.createDataFrame([], "ena_run string")}, "ledger", empty)
-    assert store.ledger("ledger") is None and store.loaded("facts", "ledger") is None
+    assert store.ledger("ledger").count() == store.loaded("facts", "ledger").count() == 0
+    assert "ena_run" in store.loaded("facts", "ledger").columns
+
+
+def test_load_with_nothing_new_adds_nothing(spark, scratch):
+    members = members_df(spark, [("dl-2021-01-04_000.tar.gz", "md5sum.txt", 10, True)])
+    blocked = spark.createDataFrame([], "line string")
+    loaded = jobs.ingest_vcf_archives(spark, members, lines_df(spark, []), None, blocked, Store(spark, scratch), "load-0")
+    assert loaded.count() == 0

@@ -54,7 +54,7 @@ def test_gene_lookup_drops_index_and_bad_numbers_become_null(spark, scratch):
     line = "\t".join(["S"] * 8 + ["12", "x", "20"] + ["r"] * (pcr_cols - 11))
     pcr = _write(scratch, "pcr.tsv", "header\n" + line + "\n")
     r = load_lookup(spark, "pcr_primers", pcr).collect()[0]
-    assert (r["target_sequence_start_post"], r["target_sequence_end_pos"], r["primer_size_bp"]) == (12, None, 20)
+    assert (r["target_sequence_start_pos"], r["target_sequence_end_pos"], r["primer_size_bp"]) == (12, None, 20)
     with pytest.raises(KeyError):
         load_lookup(spark, "no_such_lookup", pcr)
 

@@ -12,6 +12,9 @@ from genowatch.functions.isoweek import iso_week, iso_year, monday_of_iso_week,
 from genowatch.functions.mutations import codon_of, split_list, to_hgvs_p
 from genowatch.operators import metadata as M
 from genowatch.operators import search as S
+from genowatch.operators.reports import weekly_cases
+from genowatch.operators.search import searched_codons
+from genowatch.operators.summary import run_summary
 from tests.helpers import rows
 
 
@@ -152,3 +155,22 @@ def test_runs_per_country_counts_canonical_names(spark):
                                    "iso_a3 string, iso_a2 string, country_name string, country_name_local string")
     got = rows(M.runs_per_country(meta, aliases, lookup), ["iso_a3", "n_runs"])
     assert got == [("CHL", 1), ("NAM", 0), ("USA", 2)]
+
+
+def test_run_summary_always_has_three_rows(spark):
+    runs = spark.createDataFrame([("R1",), ("R1",), ("R2",)], "ena_run string")
+    low = spark.createDataFrame([("R1", 5)], "ena_run string, pos int")
+    assert rows(run_summary(runs, low, runs)) == [("cov", 0), ("meta", 2), ("vcf", 2)]
+
+
+def test_case_rows_that_differ_in_unused_columns_count_once(spark):
+    counts = spark.createDataFrame(
+        [("BEL", 11, "2020-10", "cases", 568, "a"), ("BEL", 11, "2020-10", "cases", 568, "b")],
+        "country_code string, population long, year_week string, indicator string, weekly_count long, source string")
+    countries = spark.createDataFrame([("BEL", "BE", "Belgium", "Belgique")],
+                                      "iso_a3 string, iso_a2 string, country_name string, country_name_local string")
+    assert weekly_cases(counts, countries).first()["ecdc_covid_country_weekly_cases"] == 568
+
+
+def test_deletion_is_searched_at_its_first_codon():
+    assert searched_codons(["p.His69_Val70del", "N501Y"]) == [69, 501]
