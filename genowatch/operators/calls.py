@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genowatch.sources.vcf import NUMBER_PATTERN, integer_text, info_keys
+from genowatch.sources.vcf import NUMBER_PATTERN, integer_text, info_keys, scan_vcf
 
 CALL_KEY = ["ena_run", "pos", "ref", "alt"]
 
@@ -88,6 +88,16 @@ def parse_info(records: DataFrame) -> DataFrame:
     )
 
 
+def calls_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Parsed records of the listed ``files`` (``snapshot, member``, no repeats).
+
+    The records are parsed before they meet the list, and the join is an inner
+    one, which the optimizer leaves where it is: where the list is too long to
+    broadcast, parsed columns cross the network and the raw lines don't."""
+    parsed = parse_info(scan_vcf(lines, "member")).drop("info")
+    return parsed.join(files.select("snapshot", "member"), ["snapshot", "member"]).drop("member")
+
+
 def parse_calls(records: DataFrame) -> DataFrame:
     """Typed call columns of every record line, with the line's snapshot and
     number."""

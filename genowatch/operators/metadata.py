@@ -129,11 +129,12 @@ def iso_weeks(meta: DataFrame) -> DataFrame:
 def runs_per_country(meta: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every country of a country lookup with the number of metadata rows
     whose canonical country it names (0 when none): how well the lookup covers
-    what submitters wrote. Runs are counted per country with partial
-    aggregation first, so the lookup meets one row per country."""
-    counts = (canonical_country(meta.select("clean_country"), aliases)
+    what submitters wrote. Runs are counted per submitted country first, so
+    aliases and lookup meet one row per country, however many runs it has."""
+    submitted = meta.groupBy("clean_country").agg(F.count(F.lit(1)).alias("n"))
+    counts = (canonical_country(submitted, aliases)
               .where(F.col("country").isNotNull())
-              .groupBy("country").agg(F.count(F.lit(1)).alias("n_runs")))
+              .groupBy("country").agg(F.sum("n").alias("n_runs")))
     return (lookup.join(counts, lookup["country_name"] == counts["country"], "left")
             .select(*[lookup[c] for c in lookup.columns],
                     F.coalesce(F.col("n_runs"), F.lit(0)).cast("long").alias("n_runs")))

@@ -3,12 +3,15 @@ metadata split into run, extension and dimension tables."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genowatch.functions.joins import join_dimension
 from genowatch.functions.keys import dense_keys
-from genowatch.operators.calls import CALL_KEY, COUNT_COLUMNS, explode_annotations, explode_lof
+from genowatch.operators.calls import CALL_KEY, COUNT_COLUMNS, FLANKING_ANNOTATIONS, explode_annotations, explode_lof
+from genowatch.operators.metadata import HUMAN, canonical_country
 
 
 def call_keys(calls: DataFrame, existing_keys: DataFrame | None = None) -> DataFrame:
@@ -28,10 +31,18 @@ def call_keys(calls: DataFrame, existing_keys: DataFrame | None = None) -> DataF
             .unionByName(dense_keys(fresh, CALL_KEY, start=start).select("key", *CALL_KEY)))
 
 
+def distinct_calls(calls: DataFrame, min_af: float = 0.1) -> DataFrame:
+    """One line per call key: the first with a frequency of at least
+    ``min_af``, else the first."""
+    w = Window.partitionBy(*CALL_KEY).orderBy(F.coalesce(F.col("af") >= F.lit(min_af), F.lit(False)).desc(), "snapshot", "line_no")
+    return calls.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def normalize_calls(calls: DataFrame, existing_keys: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Splits parsed calls into ``vcf_key``, ``vcf`` (one row per call line,
-    ``ann_num`` the number of its annotation entries), ``annotation`` and
-    ``vcf_lof``, all keyed by the integer ``key``."""
+    """Splits parsed calls, one line per call key, into ``vcf_key``, ``vcf``
+    (``ann_num`` is the number of a call's annotation entries), ``annotation``
+    and ``vcf_lof``, all keyed by the integer ``key``. Each table reads
+    ``calls``, so stage them first."""
     keys = call_keys(calls, existing_keys)
     keyed = calls.join(keys, CALL_KEY)
     n_ann = F.when(F.col("ann").isNotNull() & (F.col("ann") != ""),
@@ -55,14 +66,41 @@ DIMENSIONS = {
 }
 
 
-def normalize_metadata(meta: DataFrame) -> dict[str, DataFrame]:
-    """Splits cleaned metadata into ``metadata`` (one row per run),
-    ``metaextension`` and four dimension tables with 1-based integer ids in
-    value order. Dimension values are matched null-safely."""
-    w = Window.partitionBy("ena_run").orderBy(F.col("checklist").desc_nulls_last(),
-                                              F.col("sample_accession").asc_nulls_last())
-    runs = (meta.where(F.col("ena_run").isNotNull())
+def filtered_calls(tables: Mapping[str, DataFrame], min_af: float = 0.1) -> DataFrame:
+    """Calls of the normalized tables that the reports count: frequency at
+    least ``min_af`` and an annotation other than an up- or downstream one."""
+    annotated = (tables["annotation"].where(~F.coalesce(F.col("annotation").isin(*FLANKING_ANNOTATIONS), F.lit(False)))
+                 .select("key"))
+    return (tables["vcf"].where(F.col("af") >= F.lit(min_af)).select("key", "af", F.col("major").cast("int").alias("major"))
+            .join(annotated, "key", "left_semi").join(tables["vcf_key"], "key").drop("key"))
+
+
+def distinct_runs(meta: DataFrame) -> DataFrame:
+    """One row per run of the cleaned metadata: of several, the smallest by
+    collection date, country and host, then by all other columns, so that
+    every reader gets the same one."""
+    first = ["clean_collection_date", "clean_country", "clean_host"]
+    order = [F.col(c).asc_nulls_last() for c in [*first, *[c for c in meta.columns if c not in first]]]
+    w = Window.partitionBy("ena_run").orderBy(*order)
+    return (meta.where(F.col("ena_run").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+
+
+def cohort(tables: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
+    """Human runs of the normalized tables with a valid collection date and a
+    known country: ``ena_run, country, collection_date``."""
+    humans = tables["host"].where(F.col("clean_host") == HUMAN).select("host_id")
+    runs = tables["metadata"].where(F.col("collection_date_valid") & F.col("country").isNotNull())
+    runs = join_dimension(runs, humans, "host_id", "left_semi")
+    runs = runs.select("ena_run", F.col("country").alias("clean_country"), "collection_date")
+    return canonical_country(runs, aliases).where(F.col("country").isNotNull()).select("ena_run", "country", "collection_date")
+
+
+def normalize_metadata(runs: DataFrame) -> dict[str, DataFrame]:
+    """Splits the rows of :func:`distinct_runs` into ``metadata``,
+    ``metaextension`` and four dimension tables with 1-based integer ids in
+    value order. Dimension values are matched null-safely. Each table reads
+    ``runs``, so stage them first."""
     out: dict[str, DataFrame] = {}
     keyed = runs
     for name, (id_col, cols) in DIMENSIONS.items():

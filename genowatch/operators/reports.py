@@ -79,6 +79,22 @@ def variants_weekly(eligible: DataFrame, lineage: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weekly_variant_sample")))
 
 
+def mutation_prevalence(eligible: DataFrame, vcf: DataFrame) -> DataFrame:
+    """Weekly share of every protein change among each country's analysed
+    samples (those whose run has a filtered call), to see a mutation rise
+    before a lineage is defined for it. Several calls of a run with one change
+    count once."""
+    week = ["country", "date_year", "date_week"]
+    analysed = _with_week(eligible).join(vcf.select("ena_run").distinct(), "ena_run").select("ena_run", *week)
+    totals = analysed.groupBy(*week).agg(F.count(F.lit(1)).alias("n_all"))
+    changes = (vcf.where(F.col("gene_name").isNotNull() & F.col("hgvs_p").isNotNull())
+               .select("ena_run", "gene_name", "hgvs_p").distinct())
+    carriers = (analysed.join(changes, "ena_run").groupBy(*week, "gene_name", "hgvs_p")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (carriers.join(totals, week)
+            .select(*week, "gene_name", "hgvs_p", "n", "n_all", (F.col("n") / F.col("n_all") * 100).alias("pct")))
+
+
 def lineage_first_seen(eligible: DataFrame, lineage: DataFrame) -> DataFrame:
     """Per country and lineage: the first and last collection date of its
     samples and their number -- when a lineage arrived in a country and how

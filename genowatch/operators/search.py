@@ -3,8 +3,7 @@ the excluded ones, optionally only where all searched codons are well
 covered, counted by country and by day.
 
 One S-gene change is carried by almost every run, so nothing here groups by
-``hgvs_p``: requests are joined to calls through a small request table, and
-runs are reduced per ``(request, run)`` with partial aggregation.
+``hgvs_p`` before calls are counted or reduced per run.
 """
 
 from __future__ import annotations
@@ -89,9 +88,11 @@ def custom_variant_timeline(matches: DataFrame, background: DataFrame) -> DataFr
 
 
 def timeline_long(timeline: DataFrame) -> DataFrame:
-    """The timeline in long form: one row per day, country and count kind."""
-    return timeline.unpivot(["collection_date", "country"], ["other_count", "variant_count"],
-                            "kind", "count")
+    """The timeline in long form, as dashboards plot it: one row per day,
+    country and kind of sample."""
+    named = timeline.select("collection_date", "country", F.col("other_count").alias("Other variant"),
+                            F.col("variant_count").alias("Selected variant"))
+    return named.unpivot(["collection_date", "country"], ["Other variant", "Selected variant"], "name", "value")
 
 
 def top_country_timeline(countries: DataFrame, timeline: DataFrame, rank: int = 1) -> DataFrame:
@@ -115,47 +116,66 @@ def request_pieces(searches: DataFrame) -> DataFrame:
 
 def lookup_mutations(searches: DataFrame, vcf: DataFrame, gene: str = "S") -> DataFrame:
     """Each request piece with its protein notation and the number of filtered
-    calls in ``gene`` carrying it. The call counts are reduced per protein
-    change first (partial aggregation), then joined to the few pieces."""
-    pieces = request_pieces(searches)
-    wanted = pieces.select("hgvs_p").distinct()
-    counts = (join_dimension(vcf.where(F.col("gene_name") == gene).select("hgvs_p"), wanted,
-                             "hgvs_p", "left_semi")
-              .groupBy("hgvs_p").agg(F.count(F.lit(1)).alias("n_calls")))
-    return (pieces.join(counts, "hgvs_p", "left")
+    calls in ``gene`` carrying it. Calls are counted per protein change first,
+    so a change that almost every run carries meets the pieces as one row."""
+    counts = vcf.where(F.col("gene_name") == gene).groupBy("hgvs_p").agg(F.count(F.lit(1)).alias("n_calls"))
+    return (request_pieces(searches).join(counts, "hgvs_p", "left")
             .select("search_id", "list", "short_name", "hgvs_p",
                     F.coalesce(F.col("n_calls"), F.lit(0)).cast("long").alias("n_calls")))
 
 
+def run_profiles(aa: DataFrame, low_codons: DataFrame) -> DataFrame:
+    """Per run and place (all columns of ``aa`` but the change): the sorted
+    protein changes of the run and its poorly covered codons, both bounded by
+    the gene's length. A search reads a row alone to know whether it matches."""
+    changes = (aa.groupBy(*[c for c in aa.columns if c != "hgvs_p"])
+               .agg(F.array_sort(F.collect_set("hgvs_p")).alias("changes")))
+    low = low_codons.groupBy("ena_run").agg(F.array_sort(F.collect_set("pos_aa")).alias("low_codons"))
+    return (changes.join(low, "ena_run", "left")
+            .withColumn("low_codons", F.coalesce("low_codons", F.array().cast("array<int>"))))
+
+
+def stored_requests(searches: DataFrame) -> DataFrame:
+    """Per search id the sorted protein changes it wants (the default seven if
+    it names none) and those it rules out, their codons, and whether it asks
+    for high coverage."""
+    pieces = request_pieces(searches)
+
+    def changes(name: str):
+        return F.array_sort(F.collect_set(F.when(F.col("list") == name, F.col("hgvs_p"))))
+    asked = pieces.groupBy("search_id").agg(changes("included").alias("included"), changes("excluded").alias("excluded"))
+    high = searches.groupBy("search_id").agg(F.coalesce(F.bool_or("only_high_coverage"), F.lit(False)).alias("high"))
+    none = F.array().cast("array<string>")
+    defaults = F.array(*[F.lit(v) for v in sorted(DEFAULT_INCLUDED)])
+    included = F.when(F.size(F.coalesce("included", none)) > 0, F.col("included")).otherwise(defaults)
+    return (high.join(asked, "search_id", "left")
+            .select("search_id", included.alias("included"), F.coalesce("excluded", none).alias("excluded"), "high")
+            .withColumn("codons", F.when(F.col("high"), F.transform(F.concat("included", "excluded"), codon_of)).otherwise(
+                F.array().cast("array<int>"))))
+
+
 def run_mutation_search(searches: DataFrame, aa: DataFrame, low_codons: DataFrame) -> DataFrame:
     """Answers every stored search at once: runs with all included and no
     excluded change (an empty include list means the default seven), minus
     poorly covered runs for searches that ask for high coverage; one row per
-    search and country with the number of matching runs."""
-    pieces = request_pieces(searches).select("search_id", "list", "hgvs_p").distinct()
-    defaults = F.array(*[F.lit(v) for v in DEFAULT_INCLUDED])
-    has_inc = (pieces.where(F.col("list") == "included").select("search_id").distinct()
-               .withColumn("_has", F.lit(True)))
-    fallback = (searches.select("search_id").join(has_inc, "search_id", "left_anti")
-                .select("search_id", F.lit("included").alias("list"),
-                        F.explode(defaults).alias("hgvs_p")))
-    req = pieces.unionByName(fallback)
-    n_inc = (req.where(F.col("list") == "included").groupBy("search_id")
-             .agg(F.count_distinct("hgvs_p").alias("_n_inc")))
-    # Only the request table is small; the calls side is joined, not grouped, on hgvs_p.
-    hit = (join_dimension(aa.select("ena_run", "hgvs_p").distinct(), req, "hgvs_p")
-           .groupBy("search_id", "ena_run")
-           .agg(F.count_distinct(F.when(F.col("list") == "included", F.col("hgvs_p"))).alias("_inc"),
-                F.count_if(F.col("list") == "excluded").alias("_exc"))
-           .join(n_inc, "search_id")
-           .where((F.col("_inc") == F.col("_n_inc")) & (F.col("_exc") == 0))
-           .select("search_id", "ena_run"))
-    codons = (req.select("search_id", codon_of("hgvs_p").alias("pos_aa"))
-              .where(F.col("pos_aa").isNotNull()).distinct()
-              .join(searches.where(F.col("only_high_coverage")).select("search_id"), "search_id"))
-    poor = (hit.join(codons, "search_id").join(low_codons, ["ena_run", "pos_aa"], "left_semi")
-            .select("search_id", "ena_run").distinct())
-    kept = hit.join(poor, ["search_id", "ena_run"], "left_anti")
-    places = aa.select("ena_run", "country").distinct()
-    return (kept.join(places, "ena_run")
-            .groupBy("search_id", "country").agg(F.count_distinct("ena_run").alias("count")))
+    search and country with the number of matching runs.
+
+    Runs that agree in country, searched changes and searched low codons are
+    counted as one group, and equal searches are answered once, so the work
+    after that count doesn't grow with runs times searches."""
+    requests = stored_requests(searches)
+    terms = ["included", "excluded", "high", "codons"]
+    distinct = requests.select(*terms).distinct()
+    names = distinct.select(F.explode(F.concat("included", "excluded")).alias("hgvs_p")).distinct()
+    codons = distinct.select(F.explode("codons").alias("pos_aa")).where(F.col("pos_aa").isNotNull()).distinct()
+    searched = join_dimension(aa.select("ena_run", "country", "hgvs_p"), names, "hgvs_p", "left_semi")
+    profiles = run_profiles(searched, join_dimension(low_codons, codons, "pos_aa", "left_semi"))
+    groups = profiles.groupBy("country", "changes", "low_codons").agg(F.count(F.lit(1)).alias("n"))
+    # A group meets a search at the search's first included change, so each such pair arises once.
+    met = join_dimension(groups.select("*", F.explode("changes").alias("_first")),
+                         distinct.withColumn("_first", F.get("included", 0)), "_first")
+    answers = (met.where((F.size(F.array_except("included", "changes")) == 0)
+                         & (F.size(F.array_intersect("excluded", "changes")) == 0)
+                         & (F.size(F.array_intersect("codons", "low_codons")) == 0))
+               .groupBy(*terms, "country").agg(F.sum("n").alias("count")))
+    return requests.join(answers, terms).select("search_id", "country", "count")

@@ -13,9 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genowatch.functions.mutations import convert_single_aa_sql
+from genowatch.functions.mutations import DEFAULT_INCLUDED, convert_single_aa_sql
 from genowatch.operators import lineage as L
 from genowatch.operators import reports as R
+from genowatch.operators import search as S
 from genowatch.operators import summary as U
 from genowatch.plans.warehouse import INPUT_TABLES, Warehouse
 
@@ -49,8 +50,9 @@ RESULT_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "ebi_weekly_samples": lambda wh: R.weekly_samples(wh.eligible()),
     "human_meta_mv": lambda wh: wh.weekly_samples,
     "human_meta_mv_jhd": lambda wh: R.sequenced_pct(wh.weekly_counts, wh.cases),
-    "filter_custom_browser": lambda wh: wh.search_samples(),
-    "filter_custom_browser_cov": lambda wh: wh.search_covered(),
+    "app_samples_daily": lambda wh: wh.samples_daily,
+    "filter_custom_browser": lambda wh: S.custom_variant_countries(wh.search_samples()),
+    "filter_custom_browser_cov": lambda wh: S.custom_variant_countries(wh.search_covered()),
     "filter_custom_browser_cov_time": lambda wh: wh.search_timeline(),
 }
 
@@ -61,11 +63,49 @@ def register_function(spark: SparkSession) -> None:
               f"RETURN {convert_single_aa_sql()}")
 
 
+# A run matches if it carries all included changes and no excluded one; with
+# the coverage option, no searched codon may be poorly covered in it.
+SEARCH_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION search_mutations(
+  included ARRAY<STRING>, excluded ARRAY<STRING>, only_high_coverage BOOLEAN)
+RETURNS TABLE(ena_run STRING, country STRING, collection_date DATE)
+RETURN SELECT p.ena_run, p.country, p.collection_date FROM search_profiles p
+WHERE size(array_except(if(size(included) > 0, included, array({", ".join(f"'{c}'" for c in DEFAULT_INCLUDED)})), p.changes)) = 0
+  AND size(array_intersect(excluded, p.changes)) = 0
+  AND (NOT only_high_coverage OR size(array_intersect(p.low_codons, transform(
+    concat(if(size(included) > 0, included, array({", ".join(f"'{c}'" for c in DEFAULT_INCLUDED)})), excluded),
+    x -> try_cast(regexp_extract(x, '([0-9]+)', 1) AS INT)))) = 0)"""
+
+TIMELINE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION search_timeline(
+  included ARRAY<STRING>, excluded ARRAY<STRING>, only_high_coverage BOOLEAN)
+RETURNS TABLE(collection_date DATE, country STRING, other_count BIGINT, variant_count BIGINT)
+RETURN SELECT b.collection_date, b.country, b.n_all - coalesce(m.n, 0), coalesce(m.n, 0)
+FROM search_background b LEFT JOIN (
+  SELECT s.collection_date, s.country, count(*) AS n
+  FROM search_mutations(included, excluded, only_high_coverage) s GROUP BY s.collection_date, s.country) m
+ON m.collection_date = b.collection_date AND m.country = b.country"""
+
+
+def register_search(spark: SparkSession, wh: Warehouse) -> None:
+    """Registers two SQL table functions over the runs of ``wh``:
+    ``search_mutations(included, excluded, only_high_coverage)`` gives the
+    matching runs, ``search_timeline`` with the same arguments the matching and
+    other samples per day and country. An empty ``included`` means the default
+    seven changes."""
+    S.run_profiles(wh.aa, wh.low_codons).createOrReplaceTempView("search_profiles")
+    wh.search_background.createOrReplaceTempView("search_background")
+    spark.sql(SEARCH_FUNCTION)
+    spark.sql(TIMELINE_FUNCTION)
+
+
 def register_sql(spark: SparkSession, wh: Warehouse) -> list[str]:
     """Registers every input table and result set of ``wh`` as a temporary view,
-    and the mutation-name function; returns the view names. Views are lazy:
-    a query plans only the result sets it names."""
+    and the mutation-name and search functions; returns the view names. Views
+    are lazy: nothing is written, and a query runs only the result sets it
+    names. A ``wh`` over loaded tables answers from those."""
     register_function(spark)
+    register_search(spark, wh)
     names = []
     for name in INPUT_TABLES:
         wh.table(name).createOrReplaceTempView(name)

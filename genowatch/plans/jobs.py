@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genowatch.functions.files import COVERAGE_SUFFIX, VCF_SUFFIX
+from genowatch.functions.joins import join_dimension
 from genowatch.operators import calls as C
 from genowatch.operators import coverage as CV
 from genowatch.operators import integrity as I
 from genowatch.operators import lineage as L
 from genowatch.operators import metadata as M
+from genowatch.operators import normalize as N
 from genowatch.operators import reports as R
 from genowatch.operators import summary as U
 from genowatch.operators.loads import blocklist
 from genowatch.plans.store import EmptyInputError, Store
 from genowatch.plans.warehouse import Warehouse
 from genowatch.sources.archives import delivered_files
-from genowatch.sources.vcf import scan_vcf
 
 VCF_LEDGER, COV_LEDGER = "unique_vcf", "unique_cov"
 
@@ -54,16 +55,16 @@ def vcf_load(members: DataFrame, lines: DataFrame, ledger: DataFrame | None, blo
     are staged once, so the pass over the lines that judges every file is not
     repeated for the facts and again for the ledger."""
     pending = pending_files(members, VCF_SUFFIX, "vcf", ledger, blocked_lines, load_id)
-    # Per-file statistics are reduced map-side from every line, and only the
-    # per-file rows meet the pending files: no line is shuffled for them.
+    # Deliveries without a pending file are left out before anything is parsed;
+    # their number is that of delivery dates, so the list is always short.
+    lines = lines.join(F.broadcast(pending.select("snapshot").distinct()), "snapshot", "left_semi")
+    # Per-file statistics are reduced map-side, and only the per-file rows meet
+    # the pending files: no line is shuffled for them.
     verdicts = I.vcf_integrity(pending.select("archive", "member", "size_bytes", "readable"),
                                lines, with_code=False)
     if store is not None:
         verdicts = store.stage("vcf_verdicts", verdicts)
-    intact = I.intact_files(verdicts)
-    calls = C.parse_info(scan_vcf(lines.join(intact.select("snapshot", "member"),
-                                             ["snapshot", "member"], "left_semi")))
-    return verdicts, C.build_vcf_all(calls)
+    return verdicts, C.build_vcf_all(C.calls_of_files(lines, I.intact_files(verdicts)))
 
 
 def coverage_load(members: DataFrame, coverage_files: DataFrame, ledger: DataFrame | None,
@@ -73,6 +74,7 @@ def coverage_load(members: DataFrame, coverage_files: DataFrame, ledger: DataFra
     ones (earliest delivery per run); verdicts are staged as in
     :func:`vcf_load`."""
     pending = pending_files(members, COVERAGE_SUFFIX, "cov", ledger, blocked_lines, load_id)
+    coverage_files = coverage_files.join(F.broadcast(pending.select("snapshot").distinct()), "snapshot", "left_semi")
     verdicts = I.coverage_integrity(pending.select("archive", "member", "size_bytes", "readable"),
                                     coverage_files)
     if store is not None:
@@ -169,7 +171,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def filtered_calls(wh: Warehouse) -> DataFrame:
     """The warehouse's filtered calls with lineage cut: already written when
     the warehouse stages its tables, else checkpointed here."""
-    return wh.vcf if wh.stages else checkpointed(wh.vcf)
+    return wh.vcf if wh.stages("vcf") else checkpointed(wh.vcf)
 
 
 def report_tables(wh: Warehouse, vcf: DataFrame | None = None,
@@ -210,3 +212,43 @@ def refresh_reports(wh: Warehouse, store: Store) -> DataFrame:
     tables = report_tables(wh, vcf, store)
     store.publish(tables)
     return U.table_counts({name: store.current(name) for name in tables})
+
+
+# Tables that hold rows of single runs, with the name of their count in a withdrawal's report.
+RUN_TABLES = {"vcf_all": "vcf_rows", "cov": "cov_rows", "meta": "meta_rows"}
+
+
+def withdraw_runs(blocked_lines: DataFrame, store: Store) -> DataFrame:
+    """Takes the listed runs out of the store's call, coverage and metadata
+    tables and publishes the three anew together. Returns one row per listed
+    run with the number of rows removed from each, 0 where it had none; once
+    they are gone, the same list removes nothing."""
+    listed = store.stage("listed_runs", blocklist(blocked_lines))
+    report, kept = listed, {}
+    for name, counted in RUN_TABLES.items():
+        table = store.current(name)
+        removed = join_dimension(table.select("ena_run"), listed, "ena_run", "left_semi")
+        report = report.join(removed.groupBy("ena_run").agg(F.count(F.lit(1)).alias(counted)), "ena_run", "left")
+        kept[name] = join_dimension(table, listed, "ena_run", "left_anti")
+    report = report.fillna(0, list(RUN_TABLES.values()))
+    store.publish({**kept, "withdrawn_runs": report})
+    return store.current("withdrawn_runs")
+
+
+def normalized_reports(tables: dict[str, DataFrame], defs: DataFrame, aliases: DataFrame, cases: DataFrame,
+                       store: Store) -> DataFrame:
+    """Builds and publishes the report tables from the normalized run, host and
+    call tables alone; returns the daily lineage share."""
+    vcf = store.stage("calls", N.filtered_calls(tables))
+    eligible = store.stage("cohort", N.cohort(tables, aliases))
+    lineage = store.stage("lineage", L.lineage_assignment(vcf, tables["metadata"], defs))
+    recent = eligible.where(F.col("collection_date") > F.lit(R.WEEKLY_AFTER))
+    weekly = R.weekly_samples(recent)
+    store.publish({
+        "app_lineage": R.lineage_share(eligible.where(F.col("collection_date") > F.lit(R.DAILY_AFTER)), lineage),
+        "app_country_samples": R.country_samples(eligible),
+        "app_new_cases": R.new_cases(weekly, cases),
+        "app_variants_weekly": R.variants_weekly(recent, lineage),
+        "app_worldplot_data": weekly,
+    })
+    return store.current("app_lineage")

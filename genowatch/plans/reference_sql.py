@@ -657,6 +657,75 @@ ORDER BY event_ts DESC NULLS LAST, stage DESC NULLS LAST, exit_code DESC NULLS L
 LIMIT 1"""
 
 
+SEARCH_TIMELINE_LONG_SQL = _SEARCH_WITH + """
+SELECT collection_date, country, 'Other variant' AS name, other_count AS value FROM timeline
+UNION ALL SELECT collection_date, country, 'Selected variant', variant_count FROM timeline"""
+
+SQL_MUTATION_SEARCH_SQL = _SEARCH_WITH + """
+SELECT 1 AS search, country, count FROM search_countries
+UNION ALL
+SELECT 2, country, count(*) FROM (SELECT DISTINCT ena_run, country, collection_date FROM aa WHERE hgvs_p = 'p.Asp614Gly')
+GROUP BY country"""
+
+LOAD_PRIMERS_SQL = """
+SELECT p.chrom, p.start + 1 AS start, p."end", p.name, p.primerpool, p.strand, coalesce(upper(p.sequence), (
+  SELECT min(upper(s.sequence)) FROM primer_sequences s WHERE upper(s.name) = upper(p.name))) AS sequence
+FROM (SELECT DISTINCT * FROM primer_scheme) p"""
+
+AMPLICON_DROPOUT_SQL = _with(VCF_CHAIN, COVERAGE, META, LINEAGE) + """,
+sides AS (
+  SELECT regexp_extract(name, '^(.+)_([0-9]+)_(LEFT|RIGHT)(_alt[0-9]+)?$', ['scheme', 'amplicon', 'side', 'alt']) AS s, start, "end"
+  FROM primer_scheme),
+inserts AS (
+  SELECT s.scheme AS scheme, CAST(s.amplicon AS INTEGER) AS amplicon,
+         max("end") FILTER (WHERE s.side = 'LEFT') + 1 AS a, min(start) FILTER (WHERE s.side = 'RIGHT') AS b
+  FROM sides WHERE s.scheme <> '' GROUP BY ALL HAVING a <= b),
+judged AS (
+  SELECT i.scheme, i.amplicon, l.variant_id, list_avg(list_slice(c.depth, i.a, i.b)) AS mean
+  FROM (SELECT ena_run, any_value(depth) AS depth FROM coverage_files JOIN cov_intact USING (snapshot, member) GROUP BY ena_run) c
+  JOIN lineage l USING (ena_run) CROSS JOIN inserts i)
+SELECT scheme, amplicon, variant_id, count(*) FILTER (WHERE mean <= 30) AS n_low, count(*) AS n_all,
+       count(*) FILTER (WHERE mean <= 30) / count(*) * 100 AS pct
+FROM judged GROUP BY ALL"""
+
+PRIMER_SITE_MUTATIONS_SQL = _with(VCF_CHAIN) + """
+SELECT p.name, p.start + 1 AS start, p."end", v.pos, v.ref, v.alt, count(DISTINCT v.ena_run) AS n_run,
+       (SELECT count(DISTINCT ena_run) FROM vcf) AS n_all,
+       count(DISTINCT v.ena_run) / (SELECT count(DISTINCT ena_run) FROM vcf) * 100 AS pct
+FROM (SELECT DISTINCT name, start, "end" FROM primer_scheme) p
+JOIN vcf v ON v.pos <= p."end" AND v.pos + length(v.ref) - 1 >= p.start + 1
+WHERE v.alt IS NOT NULL AND (coalesce(v.af > 0.5, false) OR coalesce(v.major = 1, false))
+GROUP BY ALL"""
+
+MUTATION_PREVALENCE_SQL = _with(VCF_CHAIN, META, _eligible("e", after="2020-03-15")) + """,
+analysed AS (
+  SELECT row_number() OVER () AS sample, ena_run, country, CAST(isoyear(collection_date) AS INTEGER) AS date_year,
+         CAST(week(collection_date) AS INTEGER) AS date_week
+  FROM e WHERE ena_run IN (SELECT ena_run FROM vcf)),
+weeks AS (SELECT country, date_year, date_week, count(*) AS n_all FROM analysed GROUP BY ALL)
+SELECT country, date_year, date_week, v.gene_name, v.hgvs_p, count(DISTINCT sample) AS n, any_value(n_all) AS n_all,
+       count(DISTINCT sample) / any_value(n_all) * 100 AS pct
+FROM analysed JOIN weeks USING (country, date_year, date_week) JOIN vcf v USING (ena_run)
+WHERE v.gene_name IS NOT NULL AND v.hgvs_p IS NOT NULL GROUP BY ALL"""
+
+NORMALIZED_REPORTS_SQL = _with(VCF_CHAIN, META, LINEAGE) + """,
+runs AS (
+  SELECT ena_run, clean_collection_date AS collection_date, clean_host, coalesce(a.country_name, clean_country) AS country
+  FROM (SELECT * FROM meta WHERE ena_run IS NOT NULL QUALIFY row_number() OVER (
+          PARTITION BY ena_run ORDER BY clean_collection_date NULLS LAST, clean_country NULLS LAST, clean_host NULLS LAST) = 1)
+  LEFT JOIN country_aliases a ON a.alias = clean_country),
+cohort AS (SELECT * FROM runs WHERE clean_host = 'Homo sapiens' AND collection_date > DATE '2020-01-01' AND country IS NOT NULL),
+days AS (SELECT collection_date, country, count(*) AS n_all FROM cohort GROUP BY ALL)
+SELECT collection_date, country, variant_id, count(*) AS n, any_value(n_all) AS n_all, count(*) / any_value(n_all) * 100 AS pct
+FROM cohort JOIN days USING (collection_date, country) JOIN lineage USING (ena_run) GROUP BY ALL"""
+
+WITHDRAW_RUNS_SQL = _with(RUN_FILES, VCF_CHAIN, COVERAGE, META) + """
+SELECT b.ena_run, (SELECT count(*) FROM vcf_all v WHERE v.ena_run = b.ena_run) AS vcf_rows,
+       (SELECT count(*) FROM cov c WHERE c.ena_run = b.ena_run) AS cov_rows,
+       (SELECT count(*) FROM meta m WHERE m.ena_run = b.ena_run) AS meta_rows
+FROM blocklist b"""
+
+
 def all_sql() -> dict[str, str]:
     """Result name -> reference SQL, for every result SQL can state."""
     out = {}

@@ -20,13 +20,14 @@ from genowatch.operators import loads as LD
 from genowatch.operators import metadata as M
 from genowatch.operators import normalize as N
 from genowatch.operators import oplog as O
+from genowatch.operators import primers as P
 from genowatch.operators import quality as Q
 from genowatch.operators import reports as R
 from genowatch.operators import search as S
 from genowatch.operators import summary as U
 from genowatch.plans import jobs
 from genowatch.plans.store import Store, copy_table as _copy, session_store_root
-from genowatch.plans.warehouse import INPUT_TABLES, Warehouse
+from genowatch.plans.warehouse import COHORT, INPUT_TABLES, LINEAGE_CALLS, SEARCH_CALLS, Warehouse
 from genowatch.sources import archives as A
 from genowatch.sources import coverage as SC
 from genowatch.sources import vcf as SV
@@ -36,10 +37,14 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
-def _staged_wh(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse whose filtered calls, sparse coverage and cleaned metadata
-    are written once and re-read, for jobs that use them several times."""
-    return Warehouse(spark, root, stage=True)
+def _lineage_wh(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse that stages what the lineage chain and the cohort read several times."""
+    return Warehouse(spark, root, stage={"vcf": LINEAGE_CALLS, "meta": COHORT})
+
+
+def _search_wh(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse that stages what mutation searches read several times."""
+    return Warehouse(spark, root, stage={"vcf": SEARCH_CALLS, "meta": COHORT})
 
 
 def _store(spark: SparkSession, name: str) -> Store:
@@ -86,7 +91,7 @@ def check_constraints(spark, root):
 def normalize_metadata(spark, root):
     """Publishes metadata split into run, extension and dimension tables; returns the run table."""
     wh, store = _wh(spark, root), _store(spark, "normalize_metadata")
-    store.publish(N.normalize_metadata(wh.meta))
+    store.publish(N.normalize_metadata(store.stage("runs", N.distinct_runs(wh.meta))))
     return store.current("metadata")
 
 
@@ -239,7 +244,7 @@ def confident_calls(spark, root):
 def normalize_calls(spark, root):
     """Publishes the integer-keyed call tables and returns the key table."""
     wh, store = _wh(spark, root), _store(spark, "normalize_calls")
-    store.publish(N.normalize_calls(wh.loaded_calls))
+    store.publish(N.normalize_calls(store.stage("calls", N.distinct_calls(wh.loaded_calls))))
     return store.current("vcf_key")
 
 
@@ -279,7 +284,7 @@ def lineage_base(spark, root):
 
 def lineage_other(spark, root):
     """Runs with filtered calls but no full lineage match, labelled as other variants."""
-    wh = _staged_wh(spark, root)
+    wh = _lineage_wh(spark, root)
     return L.lineage_other(wh.vcf, wh.matches)
 
 
@@ -291,14 +296,18 @@ def lineage_not_analyzed(spark, root):
 
 def lineage_assignment(spark, root):
     """Publishes exactly one lineage label for every run known from calls or metadata."""
-    wh, store = _staged_wh(spark, root), _store(spark, "lineage_assignment")
+    wh, store = _lineage_wh(spark, root), _store(spark, "lineage_assignment")
     store.publish({"lineage": wh.lineage})
+    wh.release()
     return store.current("lineage")
 
 
 def classify_runs(spark, root):
     """Daily classification stage: publishes filtered calls, lineages and run counts together."""
-    return jobs.classify_runs(_staged_wh(spark, root), _store(spark, "classify_runs"))
+    wh = Warehouse(spark, root, stage={"vcf": None, "meta": COHORT})
+    lineage = jobs.classify_runs(wh, _store(spark, "classify_runs"))
+    wh.release()
+    return lineage
 
 
 def lineage_sites(spark, root):
@@ -313,7 +322,7 @@ def lineage_descriptions(spark, root):
 
 def preview(spark, root):
     """The first six rows of the lineage table by run id."""
-    return U.preview(_staged_wh(spark, root).lineage, 6, ["ena_run"])
+    return U.preview(_lineage_wh(spark, root).lineage, 6, ["ena_run"])
 
 
 # --- reports ----------------------------------------------------------------------
@@ -329,25 +338,26 @@ def samples_daily(spark, root):
 
 def lineage_share(spark, root):
     """Publishes the daily share of each lineage among a country's samples."""
-    wh, store = _staged_wh(spark, root), _store(spark, "lineage_share")
+    wh, store = _lineage_wh(spark, root), _store(spark, "lineage_share")
     store.publish({"app_lineage": wh.lineage_share})
+    wh.release()
     return store.current("app_lineage")
 
 
 def observed_lineages(spark, root):
     """Lineages seen in the daily share report, without the placeholder labels."""
-    return R.observed_lineages(_staged_wh(spark, root).lineage_share)
+    return R.observed_lineages(_lineage_wh(spark, root).lineage_share)
 
 
 def slice_report(spark, root):
     """The daily share report restricted to European Union countries and the United Kingdom."""
-    wh = _staged_wh(spark, root)
+    wh = _lineage_wh(spark, root)
     return R.slice_report(wh.lineage_share, wh.countries)
 
 
 def lineage_first_seen(spark, root):
     """Per country and lineage, the first and last sample date and the number of samples."""
-    wh = _staged_wh(spark, root)
+    wh = _lineage_wh(spark, root)
     return R.lineage_first_seen(wh.eligible(after=R.DAILY_AFTER), wh.lineage)
 
 
@@ -363,24 +373,27 @@ def cumulative_samples(spark, root):
 
 def variants_weekly(spark, root):
     """Weekly samples per lineage and country."""
-    return _staged_wh(spark, root).variants_weekly
+    return _lineage_wh(spark, root).variants_weekly
 
 
 def variants_wide(spark, root):
     """Weekly lineage counts pivoted to one column per lineage, with a row total."""
-    wh = _staged_wh(spark, root)
+    wh = _lineage_wh(spark, root)
     return R.variants_wide(wh.variants_weekly, wh.lineage_names())
 
 
 def variant_master(spark, root):
     """Dense week-by-lineage series per country with non-sequenced new cases, in long form."""
-    wh = _staged_wh(spark, root)
+    wh = _lineage_wh(spark, root)
     return R.variant_master(wh.new_cases, wh.variants_weekly, wh.lineage_names())
 
 
 def refresh_reports(spark, root):
     """Daily stage that republishes calls, lineage chain, run summary and reports together."""
-    return jobs.refresh_reports(_staged_wh(spark, root), _store(spark, "refresh_reports"))
+    wh = Warehouse(spark, root, stage={"vcf": None, "meta": COHORT})
+    counts = jobs.refresh_reports(wh, _store(spark, "refresh_reports"))
+    wh.release()
+    return counts
 
 
 def table_counts(spark, root):
@@ -407,19 +420,25 @@ def custom_variant_covered(spark, root):
 
 def custom_variant_countries(spark, root):
     """Hits of the standard covered search per country."""
-    return S.custom_variant_countries(_staged_wh(spark, root).search_covered())
+    return S.custom_variant_countries(_search_wh(spark, root).search_covered())
 
 
 def custom_variant_timeline(spark, root):
     """Daily hits and other samples per country for the standard search, zero-filled."""
-    return _staged_wh(spark, root).search_timeline()
+    return _search_wh(spark, root).search_timeline()
 
 
 def top_country_timeline(spark, root):
     """The search timeline of the country with the most hits."""
-    wh = _staged_wh(spark, root)
-    return S.top_country_timeline(S.custom_variant_countries(wh.search_covered()),
-                                  wh.search_timeline())
+    wh, store = _search_wh(spark, root), _store(spark, "top_country_timeline")
+    matches = store.stage("matches", wh.search_covered())
+    return S.top_country_timeline(S.custom_variant_countries(matches),
+                                  S.custom_variant_timeline(matches, wh.search_background))
+
+
+def search_timeline_long(spark, root):
+    """The standard search's timeline in long form, as dashboards plot it."""
+    return S.timeline_long(_search_wh(spark, root).search_timeline())
 
 
 def lookup_mutations(spark, root):
@@ -430,7 +449,7 @@ def lookup_mutations(spark, root):
 
 def run_mutation_search(spark, root):
     """Every stored search answered at once: matching runs per search and country."""
-    wh = _staged_wh(spark, root)
+    wh = _search_wh(spark, root)
     return S.run_mutation_search(wh.table("mutation_searches"), wh.aa, wh.low_codons)
 
 
@@ -456,5 +475,65 @@ def register_sql(spark, root):
     """Registers the views and the mutation-name function, then answers one
     ad-hoc question through them: runs per lineage carrying N501Y."""
     from genowatch.plans.catalog import RUNS_PER_LINEAGE_WITH_CHANGE, register_sql as register
-    register(spark, _staged_wh(spark, root))
+    register(spark, _wh(spark, root))
     return spark.sql(RUNS_PER_LINEAGE_WITH_CHANGE.format(short="N501Y"))
+
+
+def sql_mutation_search(spark, root):
+    """Two mutation searches asked in SQL, each counted per country."""
+    from genowatch.plans.catalog import register_search
+    register_search(spark, _search_wh(spark, root))
+    return spark.sql("""
+        SELECT 1 AS search, country, count(*) AS count
+        FROM search_mutations(array('p.Asn501Tyr', 'p.Asp614Gly'), array('p.Glu484Lys'), true) GROUP BY country
+        UNION ALL
+        SELECT 2 AS search, country, count(*) AS count
+        FROM search_mutations(array('p.Asp614Gly'), array(), false) GROUP BY country""")
+
+
+# --- primers and early signals --------------------------------------------------------
+def load_primers(spark, root):
+    """Every placed primer with a 1-based start and its sequence."""
+    wh = _wh(spark, root)
+    return P.primers_with_sequences(wh.table("primer_scheme"), wh.table("primer_sequences"))
+
+
+def amplicon_dropout(spark, root):
+    """Amplicons of each primer scheme that fail to be sequenced, by lineage."""
+    wh = _lineage_wh(spark, root)
+    return P.amplicon_dropout(wh.table("primer_scheme"), wh.coverage_files, I.intact_files(wh.cov_verdicts), wh.lineage)
+
+
+def primer_site_mutations(spark, root):
+    """Mutations where a primer binds, with the share of runs carrying them."""
+    wh = _lineage_wh(spark, root)
+    return P.primer_site_mutations(wh.table("primer_scheme"), C.confident_calls(wh.vcf), wh.vcf)
+
+
+def mutation_prevalence(spark, root):
+    """Weekly share of every protein change among each country's analysed samples."""
+    wh = _search_wh(spark, root)
+    return R.mutation_prevalence(wh.eligible(after=R.WEEKLY_AFTER), wh.vcf)
+
+
+# --- jobs over loaded and normalized tables ---------------------------------------------
+def normalized_reports(spark, root):
+    """Publishes the report tables built from the normalized tables; returns the daily lineage share."""
+    wh, store = _wh(spark, root), _store(spark, "normalized_reports")
+    tables = (N.normalize_calls(store.stage("parsed", N.distinct_calls(wh.loaded_calls)))
+              | N.normalize_metadata(store.stage("runs", N.distinct_runs(wh.meta))))
+    store.publish(tables)
+    return jobs.normalized_reports({name: store.current(name) for name in tables}, wh.defs, wh.aliases, wh.cases, store)
+
+
+def withdraw_runs(spark, root):
+    """Loads everything delivered, takes the withdrawn runs out again and
+    rebuilds lineages and reports; returns the number of rows removed per run."""
+    wh, store = _wh(spark, root), _store(spark, "withdraw_runs")
+    store.publish({"vcf_all": wh.vcf_all, "cov": wh.cov, "meta": wh.meta})
+    removed = jobs.withdraw_runs(wh.table("blocked_runs"), store)
+    left = Warehouse(spark, root, stage={"vcf": None}, loaded_vcf_all=store.current("vcf_all"),
+                     loaded_cov=store.current("cov"), loaded_meta=store.current("meta"))
+    jobs.refresh_reports(left, store)
+    left.release()
+    return removed

@@ -15,6 +15,7 @@ query whole and prunes columns and pushes filters into the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,6 @@ from genowatch.operators import metadata as M
 from genowatch.operators import reports as R
 from genowatch.operators import search as S
 from genowatch.plans.store import session_store_root
-from genowatch.sources.vcf import scan_vcf
 
 INPUT_TABLES = ("vcf_lines", "archive_members", "coverage_files", "run_metadata", "case_counts",
                 "lineage_defs", "countries", "country_aliases", "blocked_runs", "load_ledger",
@@ -39,39 +39,51 @@ REPORT_INCLUDED = ("p.Asn501Tyr", "p.Asp614Gly")
 REPORT_EXCLUDED = ("p.Glu484Lys",)
 
 
+# What the lineage chain, the mutation search and the cohort read of the shared tables.
+LINEAGE_CALLS = ("ena_run", "pos", "ref", "alt", "af", "major")
+SEARCH_CALLS = ("ena_run", "gene_name", "hgvs_p")
+COHORT = ("ena_run", "clean_host", "clean_country", "clean_collection_date")
+
+
 class Warehouse:
     """Derived tables of one input folder. Each attribute is a DataFrame.
 
-    With ``stage=True`` the filtered calls, the sparse coverage and the cleaned
-    metadata are written once as Parquet under the session's shared
-    checkpoint folder and read back, as the daily pipeline publishes them.
-    Jobs that read those tables several times (the lineage chain reads the
-    filtered calls three times) then scan compact columnar files instead of
-    re-parsing every delivered line, and a lost executor recomputes from the
-    staged files rather than from the raw deliveries."""
+    ``stage`` names tables that a job reads several times (``vcf``, ``cov`` or
+    ``meta``) with the columns it needs, None for all. Each is written once as
+    Parquet under the session's shared checkpoint folder and read back, so the
+    deliveries are parsed once, and a lost executor recomputes from the staged
+    files. A job that publishes its results calls :meth:`release` afterwards."""
 
     def __init__(self, spark: SparkSession, root: str, today: dt.date | None = None,
-                 stage: bool = False, loaded_vcf_all: DataFrame | None = None,
-                 loaded_cov: DataFrame | None = None):
+                 stage: Mapping[str, Sequence[str] | None] | None = None,
+                 loaded_vcf_all: DataFrame | None = None, loaded_cov: DataFrame | None = None,
+                 loaded_meta: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.today = today
+        self._stage = dict(stage or {})
         self._stage_root = session_store_root(spark, "stage") if stage else None
-        # Loaded fact tables (the appended wide calls and sparse coverage of
-        # earlier loads) replace the ones derived from the raw deliveries.
+        # Loaded tables replace the ones derived from the raw deliveries.
         self._loaded_vcf_all = loaded_vcf_all
         self._loaded_cov = loaded_cov
+        self._loaded_meta = loaded_meta
+
+    def stages(self, name: str) -> bool:
+        """True when the table is written once and read back."""
+        return name in self._stage
 
-    @property
-    def stages(self) -> bool:
-        """True when the shared tables are written once and read back."""
-        return self._stage_root is not None
+    def release(self) -> None:
+        """Removes the staged tables, which this object wrote itself; nothing
+        built from them can be read afterwards."""
+        if self._stage_root is not None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._stage_root)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
-        if self._stage_root is None:
+        if name not in self._stage:
             return df
         path = f"{self._stage_root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.select(*(self._stage[name] or df.columns)).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
@@ -114,9 +126,7 @@ class Warehouse:
     @cached_property
     def loaded_calls(self) -> DataFrame:
         """Parsed records of the intact, counting delivery of every run."""
-        lines = self.lines.join(self.intact_vcf.select("snapshot", "member"),
-                                ["snapshot", "member"], "left_semi")
-        return C.parse_info(scan_vcf(lines))
+        return C.calls_of_files(self.lines, self.intact_vcf)
 
     @cached_property
     def vcf_all_lines(self) -> DataFrame:
@@ -151,6 +161,8 @@ class Warehouse:
     # --- metadata and lineages ---------------------------------------------
     @cached_property
     def meta(self) -> DataFrame:
+        if self._loaded_meta is not None:
+            return self._loaded_meta
         return self._staged("meta", M.clean_metadata(self.raw_meta))
 
     @cached_property
@@ -215,9 +227,13 @@ class Warehouse:
         return S.custom_variant_covered(self.search_samples(included, excluded), self.low_codons,
                                         included, excluded)
 
+    @cached_property
+    def search_background(self) -> DataFrame:
+        """Daily samples per country that a search's timeline is drawn against."""
+        return R.samples_daily(self.eligible(after=R.SEARCH_BACKGROUND_AFTER))
+
     def search_timeline(self, included=REPORT_INCLUDED, excluded=REPORT_EXCLUDED) -> DataFrame:
-        background = R.samples_daily(self.eligible(after=R.SEARCH_BACKGROUND_AFTER))
-        return S.custom_variant_timeline(self.search_covered(included, excluded), background)
+        return S.custom_variant_timeline(self.search_covered(included, excluded), self.search_background)
 
     def lineage_names(self) -> list[str]:
         """Lineage labels for pivoted reports, placeholders last. The list is

@@ -43,17 +43,18 @@ def truncated_number(v: Column) -> Column:
     return F.when(v.rlike(NUMBER_PATTERN), v.try_cast("double").try_cast("int"))
 
 
-def scan_vcf(lines: DataFrame) -> DataFrame:
+def scan_vcf(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per record line of every delivered file, re-deliveries included:
-    ``snapshot, ena_run, line_no, chrom, pos, ref, alt, qual, filter, info``.
+    ``snapshot, ena_run, line_no, chrom, pos, ref, alt, qual, filter, info``,
+    behind the columns of ``lines`` named in ``keep``.
     Empty, ``.`` and ``NA`` fields are null, as is a QUAL of ``None``."""
     f = vcf_fields(F.col("line"))
     return (lines.where(is_record(F.col("line")))
-            .select("snapshot",
+            .select(*keep, "snapshot",
                     run_of_member("member").alias("ena_run"),
                     F.col("line_no").cast("int").alias("line_no"),
                     F.col("line"))
-            .select("snapshot", "ena_run", "line_no",
+            .select(*keep, "snapshot", "ena_run", "line_no",
                     _field(f, 0).alias("chrom"),
                     integer_text(_field(f, 1)).alias("pos"),
                     _field(f, 3).alias("ref"),
@@ -92,15 +93,16 @@ def detect_platform(lines: DataFrame) -> DataFrame:
     record's INFO has ``MAJOR``; ``nanopore`` when only line 3 names it;
     otherwise (fewer than 3 lines included) ``default``."""
     line = F.col("line")
-    first_record = F.min(F.when(is_record(line),
-                                F.struct(F.col("line_no").alias("n"),
-                                         F.get(vcf_fields(line), 7).alias("info"))))
+    # One number holds the line's place and, in its last bit, the flag: the
+    # minimum of a number is kept in a hash table, that of a struct needs a sort.
+    major = F.coalesce(F.get(vcf_fields(line), 7).contains("MAJOR"), F.lit(False)).cast("long")
+    first_record = F.min(F.when(is_record(line), F.col("line_no").cast("long") * 2 + major))
     per_file = (lines.groupBy("snapshot", "member")
                 .agg(F.max(F.when(F.col("line_no") == 3, line.contains("bam_to_vcf.py")))
                      .alias("nanopore"),
                      first_record.alias("first")))
     platform = (F.when(F.coalesce(F.col("nanopore"), F.lit(False)),
-                       F.when(F.coalesce(F.col("first.info").contains("MAJOR"), F.lit(False)),
+                       F.when(F.coalesce(F.col("first") % 2 == 1, F.lit(False)),
                               F.lit("nanopore_new")).otherwise(F.lit("nanopore")))
                 .otherwise(F.lit("default")))
     return per_file.select("snapshot", run_of_member("member").alias("ena_run"),

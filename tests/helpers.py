@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = ("vcf_lines", "archive_members", "coverage_files", "run_metadata", "case_counts",
                 "lineage_defs", "countries", "country_aliases", "blocked_runs", "load_ledger",
-                "operation_log", "mutation_searches")
+                "operation_log", "mutation_searches", "primer_scheme", "primer_sequences")
 
 ANN_TAIL = "|HIGH|S|GU280_gp02|transcript|GU280_gp02|protein_coding|1/1"
 

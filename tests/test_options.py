@@ -24,8 +24,8 @@ def test_copy_table_with_and_without_rows(spark, scratch, data_dir):
 def test_timeline_long_form(spark):
     tl = spark.createDataFrame([(dt.date(2021, 2, 1), "Italy", 4, 1)],
                                "collection_date date, country string, other_count long, variant_count long")
-    assert rows(S.timeline_long(tl)) == [("2021-02-01", "Italy", "other_count", 4),
-                                         ("2021-02-01", "Italy", "variant_count", 1)]
+    assert rows(S.timeline_long(tl)) == [("2021-02-01", "Italy", "Other variant", 4),
+                                         ("2021-02-01", "Italy", "Selected variant", 1)]
 
 
 def test_one_description_per_lineage(spark):

@@ -38,3 +38,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     plan = _plan(wh.table("vcf_lines").where("member LIKE 'vcf/%'").select("line"))
     assert "ReadSchema: struct<member:string,line:string>" in plan
     assert "PushedFilters: [IsNotNull(member), StringStartsWith(member,vcf/)]" in plan
+
+
+def test_raw_lines_stay_out_of_the_shuffle_of_large_joins(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Warehouse(spark, f"{data_dir}/sf0.001").vcf_all._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [i for i, text in enumerate(plan.splitlines()) if "Join Inner" in text]
+    assert joins
+    # What the join reads first is the parsed records, without line or INFO text.
+    side = plan.splitlines()[joins[0] + 1]
+    assert "Project" in side and "AS ann#" in side and "AS info#" not in side
