@@ -106,3 +106,4 @@ class WordEncoder:
                 batch, size = [], 0
         if batch:
             yield from flush(batch)
+        pa.default_memory_pool().release_unused()  # a worker lives on between tasks, and other work needs the room
