@@ -7,7 +7,7 @@ first input, so the probabilities of all sequences add up to one."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -20,6 +20,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+@dataclass
+class Moments:
+    """Running means of gradients and of their squares, for training that goes on with further sequences."""
+
+    mean: dict[str, np.ndarray] = field(default_factory=dict)
+    square: dict[str, np.ndarray] = field(default_factory=dict)
+    count: int = 0
+
+
 @dataclass
 class GatedModel:
     """``inputs``: what each symbol adds to the three gates; ``recurrent``: what
@@ -86,20 +95,24 @@ class GatedModel:
             out[rows] += softmax(rows, self.by_symbol[c], self.symbol_offset[c], place[rows], ("by_symbol", "symbol_offset"), c)
         return out if changes is None else (out, back)
 
-    def train(self, sequences: list[np.ndarray], streams: int = 128, window: int = 16, passes: int = 2, rate: float = 0.01) -> None:
+    def train(self, sequences: list[np.ndarray], streams: int = 128, window: int = 16, passes: int = 2, rate: float = 0.01,
+              moments: Moments | None = None) -> None:
         """Sequences follow each other in parallel streams; gradients go back
         to the start of a window, states on into the next."""
         text = np.concatenate([[END], *sequences])
         streams = max(1, min(streams, (len(text) - 1) // window))
-        length = (len(text) - 1) // streams
+        length = -(-(len(text) - 1) // streams)
+        text = np.concatenate([text, np.full(streams * length + 1 - len(text), -1)])  # the last stream may be shorter
         before, after = (text[i:i + streams * length].reshape(streams, length).T for i in (0, 1))
-        weights = {n: getattr(self, n) for n in self.__dataclass_fields__}
-        mean, square = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
-        count = 0
+        before = np.maximum(before, END)
+        weights, moments = self.weights(), moments or Moments()
+        for n, w in weights.items():
+            moments.mean.setdefault(n, np.zeros_like(w))
+            moments.square.setdefault(n, np.zeros_like(w))
         for _ in range(passes):
             state = np.zeros((streams, HIDDEN), np.float32)
             for first in range(0, length, window):
-                symbols, targets = before[first:first + window], after[first:first + window]
+                symbols, targets = before[first:first + window], after[first:first + window].ravel()
                 states, saved = [], []
                 for now in symbols:
                     state = state * (now != END)[:, None]
@@ -108,26 +121,36 @@ class GatedModel:
                     states.append(state)
                     saved.append((state_before, *rest))
                 changes = {n: np.zeros_like(w) for n, w in weights.items()}
-                _, back = self.log_probability(np.concatenate(states), targets.ravel(), changes)
+                there = targets >= 0
+                back = np.zeros((len(targets), HIDDEN), np.float32)
+                back[there] = self.log_probability(np.concatenate(states)[there], targets[there], changes)[1]
                 self._backpropagate(symbols, saved, back.reshape(len(symbols), streams, HIDDEN), changes)
-                count += 1
+                moments.count += 1
                 for n, change in changes.items():
-                    change /= targets.size
-                    mean[n] += 0.1 * (change - mean[n])
-                    square[n] += 0.01 * (change * change - square[n])
-                    weights[n] += rate * (mean[n] / (1 - 0.9 ** count)) / (np.sqrt(square[n] / (1 - 0.99 ** count)) + 1e-6)
+                    mean, square = moments.mean[n], moments.square[n]
+                    change /= there.sum()
+                    mean += 0.1 * (change - mean)
+                    square += 0.01 * (change * change - square)
+                    weights[n] += rate * (mean / (1 - 0.9 ** moments.count)) / (np.sqrt(square / (1 - 0.99 ** moments.count)) + 1e-6)
+
+    def weights(self) -> dict[str, np.ndarray]:
+        return {n: getattr(self, n) for n in self.__dataclass_fields__}
 
     def _backpropagate(self, symbols, saved, back, changes) -> None:
-        later = np.zeros_like(back[0])
+        later, to_inputs = np.zeros_like(back[0]), []
         for now, (state, keep, reset, new, carried), own in zip(symbols[::-1], saved[::-1], back[::-1]):
             later = later + own
             to_new = later * (1 - keep) * (1 - new * new)
             to_keep = later * (state - new) * keep * (1 - keep)
             to_reset = to_new * carried * reset * (1 - reset)
-            np.add.at(changes["inputs"], now, np.hstack([to_keep, to_reset, to_new]))
+            to_inputs.append(np.hstack([to_keep, to_reset, to_new]))
             from_state = np.hstack([to_keep, to_reset, to_new * reset])
             changes["recurrent"] += state.T @ from_state
             later = (later * keep + from_state @ self.recurrent.T) * (now != END)[:, None]
+        seen = symbols[::-1].ravel()
+        order = np.argsort(seen, kind="stable")
+        found, starts = np.unique(seen[order], return_index=True)
+        changes["inputs"][found] += np.add.reduceat(np.concatenate(to_inputs)[order], starts)
 
     def score(self, sequences: list[np.ndarray], window: int = 64, together: int = 4096) -> np.ndarray:
         """Natural log probability of each whole sequence; the state goes on from window to window."""

@@ -1,6 +1,8 @@
 """Log probability of whole texts under a language model, beside that of plain word counts.
 
-Words are counted over all training texts. The recurrent model knows the
+Words are counted over all training texts, and the recurrent model learns from
+all of them: it starts on a few in one task, then every task goes on from there
+with its own share of the texts, and their weights are averaged. The model knows the
 commonest words as symbols of their own and the others by groups that share an
 ending; within a group a word has the share that its count gives it. Counts of
 common words travel with the tasks; those of rare words, however many there
@@ -11,6 +13,7 @@ are each scored alike; without training texts all words are unknown."""
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genowatch.llm.common import stage
-from genowatch.llm.gru import GatedModel
+from genowatch.llm.gru import GatedModel, Moments
 
 SYMBOLS = 4096
 ENDINGS = 32
 CARRIED_WORDS = 131_072
-TRAINING_DOCUMENTS = 1500
+START_DOCUMENTS = 1500
+TRAINED_TOGETHER = 4_000_000
+ADDING_TASKS = 32
 COUNTED_TOGETHER = 300_000
 END_WORD = b""
 
@@ -71,9 +76,45 @@ class WordModel:
         return np.fromiter((self.symbol[w] if w in self.symbol else SYMBOLS + ending(w) for w in words), np.int64, len(words))
 
 
-def fit_words(docs: DataFrame, counts: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> WordModel:
+def train_network(model: WordModel, texts: DataFrame, **how: float) -> None:
+    """Each task trains the network on its part of ``texts`` (``text``), in the
+    way that :meth:`GatedModel.train` takes; the average, weighted by words, becomes the model's."""
+    carried = texts.sparkSession.sparkContext.broadcast(model)
+    names = list(model.network.weights())
+
+    def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network, moments, waiting, held, n = copy.deepcopy(carried.value.network), Moments(), [], 0, 0
+        for text in (text for batch in batches for text in batch["text"]):
+            waiting.append(carried.value.symbols(words_of(text)).astype(np.int16))
+            held += len(waiting[-1])
+            if held >= TRAINED_TOGETHER:
+                network.train(waiting, moments=moments, **how)
+                waiting, held, n = [], 0, n + held
+        if waiting:
+            network.train(waiting, moments=moments, **how)
+        if n + held:
+            yield pd.DataFrame([[n + held, *[((n + held) * w.astype(np.float64)).tobytes() for w in network.weights().values()]]], columns=["n", *names])
+
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = 0, dict.fromkeys(names, 0.0)
+        for batch in batches:
+            n += int(batch["n"].sum())
+            for name in names:
+                for part in batch[name]:
+                    total[name] = total[name] + np.frombuffer(part)
+        if n:
+            yield pd.DataFrame([[n, *[total[name].tobytes() for name in names]]], columns=["n", *names])
+
+    schema = ", ".join(["n long", *[f"{name} binary" for name in names]])
+    parts = texts.select("text").mapInPandas(trained, schema).repartition(ADDING_TASKS).mapInPandas(added, schema).collect()
+    for name, weights in model.network.weights().items():
+        if parts:
+            weights[:] = (sum(np.frombuffer(r[name]) for r in parts) / sum(r["n"] for r in parts)).reshape(weights.shape)
+
+
+def fit_words(docs: DataFrame, counts: DataFrame, start_documents: int = START_DOCUMENTS) -> WordModel:
     """Takes the vocabulary from ``counts`` of all training texts, and fits the
-    network to about ``training_documents`` of ``docs``."""
+    network to all of ``docs``, starting with about ``start_documents`` of them."""
     common = counts.orderBy(F.desc("n"), "word").limit(CARRIED_WORDS).collect()
     count = {bytes(r[0]): r[1] for r in common}
     names = [END_WORD, *[w for w in count if w != END_WORD]][:SYMBOLS]
@@ -92,11 +133,11 @@ def fit_words(docs: DataFrame, counts: DataFrame, training_documents: int = TRAI
     frequency[:len(names)] = [count.get(w, 0) for w in names]
     frequency[SYMBOLS:] = n
     model = WordModel(symbol, count, n + distinct + 1, total, all_distinct, GatedModel.start(frequency))
-    share = min(1.0, training_documents / max(count.get(END_WORD, 0), 1))
+    share = min(1.0, start_documents / max(count.get(END_WORD, 0), 1))
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("network")), F.lit(1_000_000)) < share * 1_000_000)
-    texts = [r[0] for r in chosen.select("text").orderBy(F.xxhash64("doc_id"), "text").collect()]
-    if texts:
-        model.network.train([model.symbols(words_of(t)) for t in texts])
+    # Weights that tasks reach from a common trained start can be averaged; from a random one they would cancel out.
+    train_network(model, chosen.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text"))
+    train_network(model, docs, streams=512, passes=1, rate=0.003)
     return model
 
 
