@@ -1,15 +1,15 @@
 """Main text of web pages by deducing the template of each host.
 
-Pages of one host come from templates. Their tokens are tags, told apart by
-name and class, and whole text blocks. Tokens with the same number of
-occurrences on every page of the host form a class. Elements whose start and
-end share a class nest into the template; text blocks in the class of tokens
-that every page has once are the template's own wording. What remains are the
-slots that the template fills anew on each page, and those inside the article
-and outside menus, footers, adverts and the like are the main text.
+Pages of one host come from templates. Elements that lay out a page, told apart
+by tag and class, nest into places; each text block stands in one. What a place
+holds on all pages of the host that have it tells what it is: text that stands
+there on most of them is the template's own wording; places filled with links, or
+with texts that come again and again, are menus, teasers and adverts; places
+filled anew with prose are the main text. Pages that are built differently, cut off
+or empty lack the place, so they don't count for it.
 
-Occurrence vectors are compared by a hash over pages, added up by Spark, so a
-host may hold any number of pages.
+Names of tags and classes are a hint: they decide where the contents leave it
+open, and never against the element that holds the page's article.
 
 Defined results: a null or empty page has an empty text; repeated rows are each
 extracted alike; pages without a host share one template."""
@@ -17,9 +17,8 @@ extracted alike; pages without a host share one template."""
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
-from hashlib import md5
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -32,124 +31,178 @@ from genowatch.llm.common import fresh_name, stage
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[a-z/!?][^<>]*(?:>|$)|[^<]+|<", re.I | re.S)
-CLASSES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements that flow within a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that are markup of a text and make no place of their own.
+MARKUP = INLINE | set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd tr td th thead tbody tfoot caption figure figcaption hgroup center".split())
 MAIN = {"article", "main"}
-# Elements, and words in class, id or role, that hold no main text.
+# Elements, and whole names in class, id or role, that usually hold no main text.
 ASIDE = set("head title nav header footer aside form button select dialog".split())
 ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
                   "header menu modal nav navbar navigation newsletter notice notices popup promo related share sidebar sponsor sponsored "
                   "subscribe toolbar widget complementary contentinfo".split())
-MIN_PAGES = 5  # of a host, before text on all of them counts as the template's
+MIN_PAGES = 5  # that have a place, before its contents tell what it is
+PROSE = 80  # characters of a block, on average over characters
 
 
-def page_tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """``(kind, name, key)`` in page order: ``open`` and ``close`` of elements,
-    ``block`` for a bound between blocks, and ``text``. An end gets the key of
-    the start it closes; ends without a start are left out."""
-    stack: list[tuple[str, str]] = []
+@dataclass(eq=False)
+class Element:
+    tag: str
+    place: str  # tag and classes, or nothing for markup
+    aside: bool  # by its name
+    size: int = 0  # characters in it
+    holds_article: bool = False
+
+
+@dataclass
+class Block:
+    text: str
+    linked: int  # characters in links
+    path: tuple[Element, ...]
+    places: tuple[int, ...] = ()  # hashes of the place and those around it, outermost first
+
+    @property
+    def aside(self) -> bool:
+        return any(e.aside and not e.holds_article for e in self.path)
+
+    @property
+    def in_article(self) -> bool:
+        return any(e.tag in MAIN for e in self.path)
+
+
+def hashed(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def element(tag: str, attributes: str) -> Element:
+    names = [(kind.lower(), re.sub(r"\d+", "", w)) for kind, found in NAMES.findall(attributes) for w in found.strip("\"'").lower().split()]
+    aside = tag in ASIDE or (tag not in ("html", "body") and any(w in ASIDE_WORDS for _, w in names))
+    if tag in MARKUP and not aside:
+        return Element(tag, "", False)
+    # Classes of the whole page or article often name its subject, and ids are often the page's own.
+    classes = () if tag in MAIN or tag in ("html", "body") else sorted({w for kind, w in names if kind == "class"})
+    return Element(tag, ".".join([tag, *classes]), aside)
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Text blocks in page order, decoded. An end closes all that was opened after its start; ends without a start don't count."""
+    path: list[Element] = []
+    blocks: list[Block] = []
+    parts: list[str] = []
+    linked = 0
+
+    def bound() -> None:
+        nonlocal linked
+        if parts and (text := " ".join(unescape("".join(parts)).split())):
+            blocks.append(Block(text, min(linked, len(text)), tuple(e for e in path if e.place)))
+            for e in path:
+                e.size += len(text)
+        parts.clear()
+        linked = 0
+
     for token in TOKEN.finditer(html):
-        text, name = token[0], (token[3] or "").lower()
-        if not name:
+        text, tag = token[0], (token[3] or "").lower()
+        if not tag:
             if text[0] != "<" or text == "<":
-                yield "text", "", text
+                parts.append(text)
+                linked += len(text) if any(e.tag == "a" for e in path) else 0
             elif token[1]:
-                yield "block", "", ""
+                bound()
             continue
-        if name not in INLINE:
-            yield "block", "", ""
-        elif name == "br":
-            yield "text", "", " "
+        if tag == "br":
+            parts.append(" ")
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(path) - 1, -1, -1) if path[i].tag == tag), None)
+            if tag not in INLINE or (depth is not None and any(e.place for e in path[depth:])):
+                bound()
             if depth is not None:
-                yield "close", name, stack[depth][1]
-                del stack[depth:]
-        elif name not in EMPTY:
-            words = {w for found in CLASSES.findall(token[4]) for w in re.split(r"[^a-z]+", found.lower()) if w}
-            stack.append((name, " ".join([name, *sorted(words)])))
-            yield "open", *stack[-1]
-
-
-def page_blocks(html: str) -> Iterator[tuple[str, str, str]]:
-    """The same with the text between two bounds as one decoded block, before the element events that follow it."""
-    parts: list[str] = []
-    for kind, name, key in page_tokens(html):
-        if kind == "text":
-            parts.append(key)
+                del path[depth:]
+            continue
+        new = element(tag, token[4])
+        if tag not in INLINE or new.place:
+            bound()
+        if tag not in EMPTY:
+            path.append(new)
+    bound()
+
+    articles = {e: b.path for b in blocks for e in b.path if e.tag in MAIN}
+    largest = max((e.size for e in articles), default=0)
+    for article, around in articles.items():
+        if 2 * article.size >= largest:
+            for e in around[:around.index(article) + 1]:
+                e.holds_article = True
+    known: dict[tuple[str, ...], tuple[int, ...]] = {}
+    for b in blocks:
+        names = tuple(e.place for e in b.path)
+        if names not in known:
+            known[names] = tuple(hashed(">".join(names[:i])) for i in range(len(names) + 1))
+        b.places = known[names]
+    return blocks
+
+
+def main_text(html: str | None, wording: set[int], filler: set[int], prose: set[int]) -> str:
+    """The blocks in places of main text: of the article, or else those that hold prose, or else all that are left."""
+    article, in_prose, others = [], [], []
+    for b in page_blocks(html or ""):
+        place = b.places[-1]
+        if place in filler or (b.aside and place not in prose) or (wording and hashed(f"{place} {b.text}") in wording):
             continue
-        if kind == "block" or key.split(" ", 1)[0] not in INLINE:
-            if text := " ".join(unescape("".join(parts)).split()):
-                yield "text", "", text
-            parts = []
-        if kind != "block":
-            yield kind, name, key
-    if text := " ".join(unescape("".join(parts)).split()):
-        yield "text", "", text
-
-
-def is_aside(key: str) -> bool:
-    name, *words = key.split()
-    return name in ASIDE or (name not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))
-
-
-def main_text(html: str | None, elements: set[str], wording: set[str]) -> str:
-    """The blocks in slots of the article, or of the whole page if it has none."""
-    path: list[str] = []
-    all_slots, main_slots = [], []
-    has_main = False
-    for kind, name, key in page_blocks(html or ""):
-        if kind == "text":
-            if not any(map(is_aside, path)) and (not wording or md5(key.encode()).hexdigest() not in wording):
-                all_slots.append(key)
-                if any(k.split()[0] in MAIN for k in path):
-                    main_slots.append(key)
-        elif key in elements or name in MAIN or is_aside(key):  # other elements are markup inside a slot
-            if kind == "open":
-                path.append(key)
-                has_main |= name in MAIN and not any(map(is_aside, path))
-            elif key in path:
-                del path[len(path) - 1 - path[::-1].index(key):]
-    return "\n".join(main_slots if has_main else all_slots)
+        others.append(b.text)
+        if b.in_article:
+            article.append(b.text)
+        if not prose.isdisjoint(b.places):
+            in_prose.append(b.text)
+    return "\n".join(article or in_prose or others)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` of ``pages`` (``host``, ``html``): its template's
-    elements, and its wording (hashes of text blocks)."""
-    @F.pandas_udf("array<struct<kind:string,key:string,n:int>>")
-    def counted(pages: pd.Series) -> pd.Series:
+    """One row per ``host`` of ``pages`` (``host``, ``html``), with hashes: its template's
+    ``wording`` (texts in their places), and the places of ``filler`` and of ``prose``."""
+    @F.pandas_udf("array<struct<place:long,text:long,size:long,linked:long,article:boolean,aside:boolean>>")
+    def described(pages: pd.Series) -> pd.Series:
         out = []
         for html in pages:
-            found = Counter((kind, key) for kind, _, key in page_blocks(html or ""))
-            out.append([{"kind": kind, "key": key, "n": n} for (kind, key), n in found.items()] + [{"kind": "page", "key": "", "n": 1}])
+            found: dict[tuple[int, int | None], dict] = {}
+            for b in page_blocks(html or ""):
+                place = b.places[-1]
+                for text, size, linked in ((None, 0, 0), (hashed(f"{place} {b.text}"), len(b.text), b.linked)):
+                    found[place, text] = {"place": place, "text": text, "size": size, "linked": linked, "article": b.in_article, "aside": b.aside}
+            out.append(list(found.values()))
         return pd.Series(out, dtype=object)
 
-    tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(counted.asNondeterministic()("html")).alias("t"))
-    key = F.when(F.col("t.kind") == "text", F.md5(F.col("t.key").cast("binary"))).otherwise(F.col("t.key"))
-    # Tokens with equal counts on all pages have equal vectors; copies of a page count as one.
-    seen = stage(tokens.select("host", F.col("t.kind").alias("kind"), key.alias("key"), "page", F.xxhash64("page", "t.n").alias("cell")).distinct()
-            .groupBy("host", "kind", "key").agg(F.count("*").alias("pages"), F.bit_xor("cell").alias("vector")), "page-tokens")
-    size = seen.filter("kind = 'page'").select("host", F.col("pages").alias("all_pages"), F.col("vector").alias("once"))
-    common = join_dimension(seen.filter("kind != 'page'"), size, "host").filter("2 * pages >= all_pages")  # so at most two pages' worth of tokens
-    by_key = common.groupBy("host", "key").agg(
-        F.first("all_pages").alias("all_pages"), F.first("once").alias("once"), F.first("vector").alias("vector"),
-        F.count_distinct("vector").alias("vectors"), F.count("*").alias("kinds"), F.max(F.col("kind") == "text").alias("is_text"))
-    nested = F.when(~F.col("is_text") & (F.col("kinds") == 2) & (F.col("vectors") == 1), F.col("key"))
-    own = F.when(F.col("is_text") & (F.col("vector") == F.col("once")) & (F.col("all_pages") >= MIN_PAGES), F.col("key"))
-    return by_key.groupBy("host").agg(F.collect_set(nested).alias("elements"), F.collect_set(own).alias("wording"))
+    tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(described.asNondeterministic()("html")).alias("t"))
+    # Copies of a page count as one. A place's row without a text counts the pages that have it.
+    seen = stage(tokens.select("host", "page", "t.*").distinct().groupBy("host", "place", "text").agg(
+        F.count("*").alias("pages"), F.max("size").alias("size"), F.max("linked").alias("linked"),
+        F.max("article").alias("article"), F.min("aside").alias("aside")), "page-texts")
+    chars = F.col("pages") * F.col("size")
+    places = seen.groupBy("host", "place").agg(
+        F.max(F.when(F.col("text").isNull(), F.col("pages"))).alias("all_pages"), F.sum(chars).alias("chars"), F.sum("size").alias("new"),
+        F.sum(F.col("pages") * F.col("linked")).alias("links"), (F.sum(chars * F.col("size")) / F.sum(chars)).alias("length"),
+        F.max("article").alias("article"), F.min("aside").alias("aside")).filter(F.col("all_pages") >= MIN_PAGES)
+    # Articles may have many copies under different adverts, so theirs must come again more often to count as filler.
+    repeated = F.col("new") < F.col("chars") * F.when(F.col("article"), 0.1).otherwise(0.5)
+    places = stage(places.withColumn("filler", repeated | (2 * F.col("links") > F.col("chars"))), "page-places")
+    fresh = places.groupBy("host").agg(F.sum(F.when(~F.col("filler"), F.col("chars"))).alias("fresh"))
+    prose = ~F.col("filler") & (F.col("length") >= PROSE) & (~F.col("aside") | (2 * F.col("chars") > F.col("fresh")))
+    kinds = join_dimension(places, fresh, "host").groupBy("host").agg(
+        F.collect_set(F.when(F.col("filler"), F.col("place"))).alias("filler"), F.collect_set(F.when(prose, F.col("place"))).alias("prose"))
+    own = (join_dimension(seen.filter("text is not null and pages > 1"), places.select("host", "place", "all_pages"), ["host", "place"])
+           .filter("5 * pages >= 4 * all_pages").groupBy("host").agg(F.collect_set("text").alias("wording")))
+    return kinds.join(own, "host", "left").select("host", "wording", "filler", "prose")
 
 
 def extract_main_text(pages: DataFrame, name: str = "main_text") -> DataFrame:
     """``pages`` (``url``, ``html``) with all its columns and the main text in a last column ``name``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     templates = host_templates(pages.select(host.alias("host"), "html"))
-    key, elements, wording = (fresh_name(c, [*pages.columns, name]) for c in ("_host", "_elements", "_wording"))
-    templates = templates.select(F.col("host").alias(key), F.col("elements").alias(elements), F.col("wording").alias(wording))
+    key, *found = (fresh_name(c, [*pages.columns, name]) for c in ("_host", "_wording", "_filler", "_prose"))
+    templates = templates.toDF(key, *found)
 
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, elements: pd.Series, wording: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set(() if e is None else e), set(() if w is None else w)) for h, e, w in zip(html, elements, wording)], dtype=object)
-    joined = join_dimension(pages.withColumn(key, host), templates, key, "left")  # a host of empty pages has no template
-    return joined.select(*[joined[c] for c in pages.columns], extracted("html", elements, wording).alias(name))
+    def extracted(html: pd.Series, wording: pd.Series, filler: pd.Series, prose: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, *(set(() if t is None else t) for t in template)) for h, *template in zip(html, wording, filler, prose)], dtype=object)
+    joined = join_dimension(pages.withColumn(key, host), templates, key, "left")  # a host of few pages has no template
+    return joined.select(*[joined[c] for c in pages.columns], extracted("html", *found).alias(name))
