@@ -9,8 +9,8 @@ are verified by comparing all words of the item with those beside the hit.
 Words are runs of characters other than ASCII white space, in lower case.
 
 Defined results: null and empty texts have no passages; repeated rows are
-reported once per id; an item shorter than :data:`WINDOW` words is not
-searched, since so few words agree by chance."""
+reported once per id, also for a null id; an item shorter than :data:`WINDOW`
+words is found only whole and word for word, since fewer words agree by chance."""
 
 from __future__ import annotations
 
@@ -49,18 +49,34 @@ def most_equal(equal: Column) -> Column:
     return F.array_max(F.transform(starts, lambda i: F.size(F.filter(F.slice(equal, i, WINDOW), lambda same: same))))
 
 
+def whole_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The places in ``texts`` where all words of an item shorter than :data:`WINDOW` stand."""
+    short = items.select("item_id", "item_words", F.size("item_words").alias("n")).filter(F.col("n").between(1, WINDOW - 1))
+    lengths = sorted(r.n for r in short.select("n").distinct().collect())
+
+    def passages(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: i + n <= F.size("words"))
+        return F.transform(starts, lambda i: F.struct(i.alias("first_word"), F.slice("words", i + 1, n).alias("item_words")))
+    if not lengths:
+        return short.select(F.lit(None).cast(texts.schema["doc_id"].dataType).alias("doc_id"), "item_id", F.lit(0).alias("first_word"), "n").limit(0)
+    at = texts.select("doc_id", F.explode(F.concat(*map(passages, lengths))).alias("at")).select("doc_id", "at.*")
+    return join_dimension(at, short, "item_words").select("doc_id", "item_id", "first_word", "n")
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``(doc_id, item_id, first_word, n_equal, n_item_words)``: the item's
     words stand in the document from ``first_word`` on (counted from 0; below 0
     if its start is cut off), of which ``n_equal`` are the same."""
-    items = stage(benchmark.select("item_id", words_of("text").alias("item_words")).distinct(), "items")
+    # Ids travel in structs, which are equal also where the id is null.
+    items = stage(benchmark.select(F.struct("item_id").alias("item_id"), words_of("text").alias("item_words")).distinct(), "items")
     item_seeds = seeds(items, ["item_id"], "item_words").withColumnRenamed("place", "item_place").distinct()
-    texts = docs.select("doc_id", words_of("text").alias("words"))
+    texts = docs.select(F.struct("doc_id").alias("doc_id"), words_of("text").alias("words"))
     found = join_dimension(seeds(texts, ["doc_id"], "words"), item_seeds, "seed")
     hits = stage(found.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("first_word")).distinct(), "hits")
 
     beside = join_dimension(join_few(texts, hits, ["doc_id"]), items, "item_id")
     same = F.transform("item_words", lambda w, i: F.coalesce(F.get("words", F.col("first_word") + i) == w, F.lit(False)))
     checked = beside.select("doc_id", "item_id", "first_word", same.alias("same")).filter(most_equal(F.col("same")) >= WINDOW - MAX_REPLACED)
-    return checked.select("doc_id", "item_id", "first_word", F.size(F.filter("same", lambda s: s)).alias("n_equal"),
-                          F.size("same").alias("n_item_words")).distinct()
+    found = checked.select("doc_id", "item_id", "first_word", F.size(F.filter("same", lambda s: s)).alias("n_equal"), F.size("same").alias("n_item_words"))
+    whole = whole_items(texts, items).select("doc_id", "item_id", "first_word", F.col("n").alias("n_equal"), F.col("n").alias("n_item_words"))
+    return found.union(whole).select("doc_id.doc_id", "item_id.item_id", "first_word", "n_equal", "n_item_words").distinct()
