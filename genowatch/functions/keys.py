@@ -10,6 +10,8 @@ count and not by the data -- are combined in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,22 @@ _LOCAL_BITS = 33
 
 
 def dense_keys(df: DataFrame, order_cols: list[str], key_col: str = "key",
-               start: int | F.Column = 0, num_partitions: int | None = None) -> DataFrame:
+               start: int | F.Column = 0, num_partitions: int | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Adds ``key_col``: the 0-based rank of each row in ascending order of
-    ``order_cols`` (byte order for strings), plus ``start``. The rows must be
-    distinct on ``order_cols``; nulls sort first."""
+    ``order_cols`` (byte order for strings), plus ``start``; nulls sort first. Rows
+    equal in ``order_cols`` are ordered by ``ties``, whose values are only
+    compared within a task, so they may be long. The rows are pinned in the session's
+    shared checkpoint folder, since ranks must not move when a task runs again."""
     spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        raise RuntimeError("spark.checkpoint.dir is not set; dense keys need it to pin the order of rows")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
-              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_cols])
+              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in [*order_cols, *ties]])
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
-    # Persisting pins the range bounds and row order that the counts below see.
-    ranged = ranged.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else ranged
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
