@@ -6,11 +6,15 @@ Tokenizer files come from the folder that TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genowatch.llm.bpe import trie_encoder
 from genowatch.llm.common import in_fold, stage
 from genowatch.llm.decontamination import benchmark_overlaps
 from genowatch.llm.extraction import extract_main_text
@@ -20,6 +24,7 @@ from genowatch.llm.packing import packed_documents
 from genowatch.llm.quality import fit_quality, quality_verdict
 from genowatch.llm.scoring import count_words, fit_words, score_texts
 from genowatch.llm.simhash import near_duplicates
+from genowatch.llm.tokens import read_vocabulary
 from genowatch.llm.toxicity import fit_toxicity, toxicity_of
 from genowatch.llm.wavelet import read_documents, write_shards
 from genowatch.plans.store import session_store_root
@@ -101,3 +106,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it is in."""
     found = near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    vocabulary = read_vocabulary(tokenizer_file("word_bpe_49k.json"))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            encoder = trie_encoder(vocabulary)
+            yield pd.DataFrame([(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                                for ids in encoder.encode_each(texts.tolist())], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    found = table(spark, folder, "documents").select("doc_id", digests.asNondeterministic()("text").alias("found"))
+    return found.select("doc_id", "found.*")

@@ -51,6 +51,10 @@ class WordEncoder:
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word by itself."""
+        return [array("I", code.ids).tobytes() for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def marked(self, text: str) -> str:
         """The text with a mark at its start, and spaces only where a cut is safe."""
         if self.drops_space:
@@ -69,9 +73,8 @@ class WordEncoder:
         known = self.known
         out = list(map(known.get, words))
         if new := [i for i, code in enumerate(out) if code is None]:
-            codes = self.tokenizer.encode_batch_fast([self.plain(words[i]) for i in new], add_special_tokens=False)
-            for i, code in zip(new, codes):
-                out[i] = array("I", code.ids).tobytes()
+            for i, code in zip(new, self.encode_words([self.plain(words[i]) for i in new])):
+                out[i] = code
                 if len(known) < REMEMBERED_WORDS:  # frequent words come early, so the first ones are worth keeping
                     known[words[i]] = out[i]
         return out
@@ -88,14 +91,14 @@ class WordEncoder:
         shift = (np.cumsum(n_ids) - n_ids)[which] - upto[:-1]
         return np.frombuffer(b"".join(codes), "<u4")[np.repeat(shift, each) + np.arange(upto[-1])], upto[ends]
 
-    def encode_each(self, texts: list[str | None], end: int) -> Iterator[np.ndarray]:
-        """Each text's ids and then ``end``, as little-endian unsigned 32-bit integers; a null text is empty."""
+    def encode_each(self, texts: list[str | None], end: int | None = None) -> Iterator[np.ndarray]:
+        """Each text's ids and then ``end``, if given, as little-endian unsigned 32-bit integers; a null text is empty."""
         def flush(batch: list[str]) -> Iterator[np.ndarray]:
             private = [START in t or KEPT_SPACE in t for t in batch]
             ids, at = self.encode(["" if p else t for t, p in zip(batch, private)])
             for i, text in enumerate(batch):
                 own = np.frombuffer(self.ids(text), "<u4") if private[i] else ids[at[i]:at[i + 1]]
-                yield np.append(own, np.uint32(end))
+                yield own if end is None else np.append(own, np.uint32(end))
 
         batch, size = [], 0
         for text in texts:
