@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import ctypes
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genowatch.functions.joins import join_dimension
@@ -47,3 +50,22 @@ def join_few(many: DataFrame, few: DataFrame, on: list[str], how: str = "inner",
     """``many.join(few, on, how)`` where ``few`` has short rows and is usually
     small: sent to every task once a count shows that it is, else joined by a shuffle."""
     return many.join(F.broadcast(few) if few.count() <= max_rows else few, on, how)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Sends at most ``rows`` rows at a time to Python in jobs that run inside, since whole texts are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def release_memory() -> None:
+    """Gives free memory back: a Python worker lives on between tasks, and other work needs the room."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -48,6 +48,7 @@ def profiles(texts: list[str]) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lower])
     is_letter = letters()[points]
     keep = is_letter | np.concatenate([[True], is_letter[:-1]])  # one edge for any run of other characters
+    keep[np.cumsum([0, *map(len, lower[:-1])])] = True  # and one where a text begins
     points, owner = np.where(is_letter, points, WORD_EDGE)[keep], owner[keep]
     alphabet, place = np.zeros(sys.maxunicode + 1, bool), np.zeros(sys.maxunicode + 1, np.int64)
     alphabet[points] = True
@@ -119,6 +120,6 @@ def language_of(model: LanguageModel):
             for block in profile_blocks(texts.tolist()):
                 cosines = np.hstack([block @ model.prototypes.T, np.zeros((len(block), 1))])
                 best = np.where(block.any(1) & (len(names) > 1), cosines[:, :-1].argmax(1) if len(names) > 1 else 0, len(names) - 1)
-                out.append(pd.DataFrame({"lang_pred": names[best], "score": cosines[np.arange(len(best)), best].clip(0, 1)}))
+                out.append(pd.DataFrame({"lang_pred": names[best], "score": cosines[np.arange(len(best)), best].clip(0, 1).round(6)}))
             yield pd.concat(out, ignore_index=True)
     return judged.asNondeterministic()

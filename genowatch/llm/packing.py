@@ -11,6 +11,7 @@ repeated rows are packed as documents of their own; no rows give no sequences.""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,27 +20,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from genowatch.llm.common import fresh_name, stage
+from genowatch.llm.common import fresh_name, small_batches, stage
 from genowatch.llm.tokens import read_vocabulary, word_encoder
 
-RANKED_TOGETHER = 100_000  # pieces of one length that one task sorts, about
+RANKED_TOGETHER = 10_000  # pieces of one length that one task sorts, about
 
 
-def cut_pieces(docs: DataFrame, vocabulary_path: str, sequence_length: int, end_id: int, name: str = "pieces") -> DataFrame:
+def cut_pieces(docs: DataFrame, vocabulary_path: str, sequence_length: int, end_id: int, name: str = "pieces", checksums: bool = False) -> DataFrame:
     """``docs`` with an array column ``name``: each text's ids with ``end_id``
     behind, cut into pieces of ``sequence_length``, of which the first may be
     shorter. A piece has its first id's place, length and ids (little-endian
-    unsigned 32-bit integers)."""
+    unsigned 32-bit integers), or with ``checksums`` only their crc32 as ``ids_crc32``."""
     vocabulary = read_vocabulary(vocabulary_path)
 
-    @F.pandas_udf("array<struct<start:bigint,length:bigint,ids:binary>>")
+    field, kind, held = ("ids_crc32", "bigint", zlib.crc32) if checksums else ("ids", "binary", bytes)
+
+    @F.pandas_udf(f"array<struct<start:bigint,length:bigint,{field}:{kind}>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             out = []
             for ids in word_encoder(vocabulary).encode_each(texts.tolist(), end_id):
                 first = (len(ids) - 1) % sequence_length + 1
                 starts = [0, *range(first, len(ids), sequence_length)]
-                out.append([{"start": a, "length": b - a, "ids": ids[a:b].tobytes()}
+                out.append([{"start": a, "length": b - a, field: held(ids[a:b].tobytes())}
                             for a, b in zip(starts, [*starts[1:], len(ids)])])
             yield pd.Series(out, dtype=object)
     return docs.withColumn(name, cut.asNondeterministic()("text"))  # so that its parts are not computed one by one
@@ -99,7 +102,8 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = 1024,
 
 def packed_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece of every document with its place; ``ids_crc32`` is that of the piece's ids."""
-    pieces = cut_pieces(docs.select("doc_id", "text"), vocabulary_path, capacity, end_id)
+    pieces = cut_pieces(docs.select("doc_id", "text"), vocabulary_path, capacity, end_id, checksums=True)
     each = pieces.select("doc_id", F.posexplode("pieces").alias("piece", "p"))
-    narrow = stage(each.select("doc_id", "piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32")), "pieces")
+    with small_batches(docs.sparkSession):
+        narrow = stage(each.select("doc_id", "piece", "p.*"), "pieces")
     return pack_pieces(narrow, capacity=capacity, order_by=("doc_id", "piece", "ids_crc32"))

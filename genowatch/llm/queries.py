@@ -77,7 +77,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every document's token ids to compressed shards and reads them back."""
     path = f"{session_store_root(spark, 'token-shards')}/shards"
     write_shards(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_documents(spark, path, checksums=True)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

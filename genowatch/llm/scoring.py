@@ -106,7 +106,7 @@ def train_network(model: WordModel, texts: DataFrame, **how: float) -> None:
             yield pd.DataFrame([[n, *[total[name].tobytes() for name in names]]], columns=["n", *names])
 
     schema = ", ".join(["n long", *[f"{name} binary" for name in names]])
-    parts = texts.select("text").mapInPandas(trained, schema).repartition(ADDING_TASKS).mapInPandas(added, schema).collect()
+    parts = texts.select("text").mapInPandas(trained, schema).repartition(ADDING_TASKS).mapInPandas(added, schema).repartition(1).mapInPandas(added, schema).collect()
     for name, weights in model.network.weights().items():
         if parts:
             weights[:] = (sum(np.frombuffer(r[name]) for r in parts) / sum(r["n"] for r in parts)).reshape(weights.shape)
@@ -115,8 +115,8 @@ def train_network(model: WordModel, texts: DataFrame, **how: float) -> None:
 def fit_words(docs: DataFrame, counts: DataFrame, start_documents: int = START_DOCUMENTS) -> WordModel:
     """Takes the vocabulary from ``counts`` of all training texts, and fits the
     network to all of ``docs``, starting with about ``start_documents`` of them."""
-    common = counts.orderBy(F.desc("n"), "word").limit(CARRIED_WORDS).collect()
-    count = {bytes(r[0]): r[1] for r in common}
+    common = counts.orderBy(F.desc("n"), "word").limit(CARRIED_WORDS).toArrow()
+    count = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
     names = [END_WORD, *[w for w in count if w != END_WORD]][:SYMBOLS]
     symbol = {w: i for i, w in enumerate(names)}
     group = F.pmod(F.crc32(F.expr("substring(word, -2, 2)")), F.lit(ENDINGS)).alias("ending")

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from genowatch.llm.common import release_memory
+
 REMEMBERED_WORDS = 500_000
 BATCH_CHARACTERS = 2_000_000
 # Two private characters: the start of a text, and a space at which it isn't cut.
@@ -109,4 +111,4 @@ class WordEncoder:
                 batch, size = [], 0
         if batch:
             yield from flush(batch)
-        pa.default_memory_pool().release_unused()  # a worker lives on between tasks, and other work needs the room
+        release_memory()

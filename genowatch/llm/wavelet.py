@@ -159,9 +159,12 @@ def write_shards(docs: DataFrame, path: str, vocabulary_path: str, end_id: int =
      .option("compression", "zstd").parquet(path))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (ids of all documents
-    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers),
+    or with ``checksums`` only their crc32 as ``ids_crc32``."""
+    field, kind, held = ("ids_crc32", "long", zlib.crc32) if checksums else ("ids", "binary", bytes)
+
     def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
@@ -171,7 +174,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     some = slice(i, i + 1000)
                     yield pd.DataFrame({"part": row.part, "shard": row.shard, "doc_id": pd.array(row.doc_ids[some], "Int64"),
                                         "start": starts[some], "n_tokens": (ends - starts)[some],
-                                        "ids": [ids[a:b].tobytes() for a, b in zip(starts[some], ends[some])]})
+                                        field: [held(ids[a:b].tobytes()) for a, b in zip(starts[some], ends[some])]})
 
     shards = spark.read.schema(SHARD).parquet(path)
     # Ids before each part, then before each shard of the part: no window sees more rows than there are parts.
@@ -179,6 +182,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before_part"))
     before = (shards.select("part", "shard", (F.sum("n_tokens").over(W.partitionBy("part").orderBy("shard")) - F.col("n_tokens")).alias("before"))
               .join(parts, "part"))
-    docs = shards.mapInPandas(unpacked, "part int, shard int, doc_id long, start long, n_tokens long, ids binary")
+    docs = shards.mapInPandas(unpacked, f"part int, shard int, doc_id long, start long, n_tokens long, {field} {kind}")
     return (join_dimension(docs, before, ["part", "shard"])
-            .select("doc_id", (F.col("start") + F.col("before") + F.col("before_part")).alias("start"), "n_tokens", "ids"))
+            .select("doc_id", (F.col("start") + F.col("before") + F.col("before_part")).alias("start"), "n_tokens", field))
