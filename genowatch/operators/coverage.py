@@ -4,7 +4,7 @@ filter runs on the arrays before they become rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genowatch.functions.files import run_of_member
@@ -43,3 +43,23 @@ def low_coverage_codons(cov: DataFrame, start: int = S_START, end: int = S_END,
             .select("ena_run",
                     (F.floor((F.col("pos") - start) / 3) + 1).cast("int").alias("pos_aa"))
             .distinct())
+
+
+def coverage_gaps(cov: DataFrame, depth: int = 30) -> DataFrame:
+    """Each run's stretches of positions with depth ``depth`` or less: ``start_pos`` and
+    ``end_pos`` (both included) and the lowest depth in between."""
+    low = cov.where(F.col("coverage") <= depth).groupBy("ena_run", "pos").agg(F.min("coverage").alias("coverage"))
+    # Positions in a row keep their distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("ena_run").orderBy("pos"))
+    return (low.withColumn("_stretch", F.col("pos") - rank).groupBy("ena_run", "_stretch")
+            .agg(F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"), F.min("coverage").alias("min_depth"))
+            .drop("_stretch"))
+
+
+def codons_in_gaps(gaps: DataFrame, start: int = S_START, end: int = S_END) -> DataFrame:
+    """The codons of one gene that stretches touch: :func:`low_coverage_codons` from far fewer rows."""
+    def codon(pos):
+        return (F.floor((pos - start) / 3) + 1).cast("int")
+    inside = gaps.where((F.col("end_pos") >= start) & (F.col("start_pos") <= end))
+    touched = F.sequence(codon(F.greatest("start_pos", F.lit(start))), codon(F.least("end_pos", F.lit(end))))
+    return inside.select("ena_run", F.explode(touched).alias("pos_aa")).distinct()

@@ -32,9 +32,11 @@ def call_keys(calls: DataFrame, existing_keys: DataFrame | None = None) -> DataF
 
 
 def distinct_calls(calls: DataFrame, min_af: float = 0.1) -> DataFrame:
-    """One line per call key: the first with a frequency of at least
-    ``min_af``, else the first."""
-    w = Window.partitionBy(*CALL_KEY).orderBy(F.coalesce(F.col("af") >= F.lit(min_af), F.lit(False)).desc(), "snapshot", "line_no")
+    """One line per call key, the one that the wide call table's filter takes: of those with a frequency of at least
+    ``min_af`` the one whose first annotation that counts stands earliest, then the first line."""
+    counts = F.transform(F.split("ann", ","), lambda e: ~F.coalesce(F.get(F.split(e, r"\|"), 1).isin(*FLANKING_ANNOTATIONS), F.lit(False)))
+    first = F.nullif(F.array_position(counts, True), F.lit(0))
+    w = Window.partitionBy(*CALL_KEY).orderBy(F.coalesce(F.col("af") >= F.lit(min_af), F.lit(False)).desc(), first.asc_nulls_last(), "snapshot", "line_no")
     return calls.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -78,3 +78,21 @@ def latest_operations(log: DataFrame, n: int | None = 1) -> DataFrame:
         F.col("event_ts").desc_nulls_last(), F.col("stage").desc_nulls_last(),
         F.col("exit_code").desc_nulls_last(), F.col("extra_info").desc_nulls_last())
     return out.limit(n) if n is not None else out
+
+
+def stage_outages(events: DataFrame) -> DataFrame:
+    """Each stage's outages, one row each: ``started_ts`` of the first failure, ``ended_ts`` of the
+    success that ends it (null while it lasts), the number of failures and the last
+    one's exit code. A stage's events are taken in order of time, then exit
+    code; repeated events count once."""
+    failed = F.col("exit_code") != 0
+    order = Window.partitionBy("stage").orderBy("event_ts", "exit_code")
+    began = failed & (F.coalesce(F.lag("exit_code").over(order), F.lit(0)) == 0)
+    numbered = (events.select("stage", "event_ts", "exit_code").distinct()
+                .withColumn("_began", began.cast("int")).withColumn("_outage", F.sum("_began").over(order)))
+    # A success belongs to the outage before it, and the first one ended that.
+    return (numbered.where("_outage > 0").groupBy("stage", "_outage")
+            .agg(F.min(F.when(failed, F.col("event_ts"))).alias("started_ts"), F.min(F.when(~failed, F.col("event_ts"))).alias("ended_ts"),
+                 F.count_if(failed).alias("n_failed"),
+                 F.max(F.when(failed, F.struct("event_ts", "exit_code")))["exit_code"].cast("int").alias("last_exit_code"))
+            .drop("_outage"))

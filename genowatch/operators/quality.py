@@ -97,6 +97,53 @@ def split_valid(df: DataFrame, rules: Sequence[Rule],
             flagged.where(F.size("violations") > 0))
 
 
+ANNOTATION_IMPACTS = ("HIGH", "MODERATE", "LOW", "MODIFIER")
+# Effects, joined by "&", that an annotation entry may name.
+ANNOTATIONS = (
+    "upstream_gene_variant", "downstream_gene_variant", "frameshift_variant", "missense_variant", "disruptive_inframe_deletion",
+    "synonymous_variant", "stop_gained", "intergenic_region", "conservative_inframe_deletion", "stop_gained&disruptive_inframe_deletion",
+    "frameshift_variant&stop_gained", "conservative_inframe_insertion", "disruptive_inframe_insertion", "start_lost",
+    "splice_region_variant&stop_retained_variant", "stop_lost&splice_region_variant", "gene_fusion", "initiator_codon_variant",
+    "stop_lost&conservative_inframe_deletion", "frameshift_variant&start_lost", "conservative_inframe_insertion&splice_region_variant",
+    "stop_lost&disruptive_inframe_deletion", "transcript_ablation", "start_lost&disruptive_inframe_insertion",
+    "start_lost&conservative_inframe_deletion", "missense_variant&splice_region_variant",
+    "stop_lost&disruptive_inframe_deletion&splice_region_variant", "frameshift_variant&stop_lost&splice_region_variant",
+    "start_lost&disruptive_inframe_deletion", "frameshift_variant&splice_region_variant", "stop_gained&conservative_inframe_insertion",
+    "stop_gained&disruptive_inframe_insertion", "stop_lost", "splice_region_variant&synonymous_variant",
+    "stop_lost&conservative_inframe_deletion&splice_region_variant", "disruptive_inframe_deletion&splice_region_variant",
+    "disruptive_inframe_insertion&splice_region_variant", "frameshift_variant&stop_lost", "intragenic_variant",
+    "frameshift_variant&stop_gained&splice_region_variant", "stop_lost&disruptive_inframe_insertion&splice_region_variant",
+    "start_lost&conservative_inframe_insertion",
+)
+
+
+def call_rules() -> list[Rule]:
+    """The rules on parsed calls that a call's own line and the other lines of its run decide. The
+    annotations are checked inside their text, so calls and entries needn't be joined."""
+    copies = F.count(F.lit(1)).over(Window.partitionBy("ena_run", "pos", "ref", "alt"))
+    entries = F.split(F.coalesce("ann", F.lit("")), ",")
+
+    def any_other(field: int, allowed: Sequence[str]) -> Column:
+        def other(entry: Column) -> Column:
+            value = F.get(F.split(entry, r"\|"), field)
+            return F.coalesce((value != "") & ~value.isin(*allowed), F.lit(False))
+        return F.exists(entries, other)
+    return [
+        Rule("duplicate_call", copies > 1),
+        Rule("no_annotation", F.coalesce("ann", F.lit("")) == ""),
+        Rule("bad_annotation", any_other(1, ANNOTATIONS)),
+        Rule("bad_impact", any_other(2, ANNOTATION_IMPACTS)),
+    ]
+
+
+def check_calls(calls: DataFrame, meta: DataFrame) -> DataFrame:
+    """Parsed calls with ``violations``: the sorted rules that each breaks, ``unknown_run``
+    among them where the metadata lacks the run."""
+    known = meta.where("ena_run IS NOT NULL").select("ena_run").distinct().withColumn("_known", F.lit(True))
+    rules = [*call_rules(), Rule("unknown_run", F.col("_known").isNull())]
+    return with_violations(calls.join(known, "ena_run", "left"), rules).drop("_known")
+
+
 def metadata_rules() -> list[Rule]:
     """The rules on cleaned run metadata."""
     return [

@@ -27,7 +27,8 @@ def aa_mutations(vcf: DataFrame, eligible: DataFrame, gene: str = "S") -> DataFr
             .select("ena_run", "hgvs_p", "country", "collection_date").distinct())
 
 
-def _request(included: Sequence[str], excluded: Sequence[str]) -> tuple[list[str], list[str]]:
+def requested(included: Sequence[str], excluded: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The distinct changes that a search names; it wants the default ones if it names none."""
     inc = list(dict.fromkeys(included)) or list(DEFAULT_INCLUDED)
     exc = list(dict.fromkeys(excluded))
     return inc, exc
@@ -39,7 +40,7 @@ def custom_variant_samples(aa: DataFrame, included: Sequence[str],
     include every ``included`` value and, with ``exclusion='run'``, no
     ``excluded`` value anywhere. ``exclusion='row'`` only drops the excluded
     rows themselves before checking the included ones."""
-    inc, exc = _request(included, excluded)
+    inc, exc = requested(included, excluded)
     searched = aa.where(F.col("hgvs_p").isin(*inc, *exc))
     if exclusion == "row":
         searched = searched.where(~F.col("hgvs_p").isin(*exc)) if exc else searched
@@ -66,7 +67,7 @@ def custom_variant_covered(samples: DataFrame, low_codons: DataFrame, included:
                            excluded: Sequence[str] = ()) -> DataFrame:
     """Search hits without runs poorly covered at any included or excluded
     codon; a run without an intact depth file is kept."""
-    inc, exc = _request(included, excluded)
+    inc, exc = requested(included, excluded)
     poor = low_codons.where(F.col("pos_aa").isin(*searched_codons(inc, exc))).select("ena_run")
     return samples.join(poor, "ena_run", "left_anti")
 

@@ -9,6 +9,7 @@ implementations of the same definitions.
 from __future__ import annotations
 
 from genowatch.functions.mutations import AMINO_ACIDS, DEFAULT_INCLUDED
+from genowatch.operators.quality import ANNOTATION_IMPACTS, ANNOTATIONS
 
 TAB = "chr(9)"
 NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -726,6 +727,71 @@ SELECT b.ena_run, (SELECT count(*) FROM vcf_all v WHERE v.ena_run = b.ena_run) A
 FROM blocklist b"""
 
 
+MUTATION_INDEX_SQL = _SEARCH_WITH + """,
+carried AS (SELECT DISTINCT ena_run, hgvs_p, TRY_CAST(nullif(regexp_extract(hgvs_p, '[0-9]+'), '') AS INTEGER) AS pos_aa FROM aa)
+SELECT hgvs_p, c.pos_aa, count(*) AS n_runs, count(*) FILTER (WHERE l.ena_run IS NULL) AS n_covered
+FROM carried c LEFT JOIN low_codons l ON l.ena_run = c.ena_run AND l.pos_aa = c.pos_aa
+GROUP BY ALL"""
+
+COVERAGE_GAPS_SQL = _with(COVERAGE) + """,
+low AS (SELECT ena_run, pos, min(coverage) AS coverage FROM cov WHERE coverage <= 30 GROUP BY ALL),
+stretches AS (SELECT *, pos - row_number() OVER (PARTITION BY ena_run ORDER BY pos) AS stretch FROM low)
+SELECT ena_run, min(pos) AS start_pos, max(pos) AS end_pos, min(coverage) AS min_depth
+FROM stretches GROUP BY ena_run, stretch"""
+
+ASSIGN_CALL_KEYS_SQL = _with(DELIVERED_VCF, SCANNED) + """,
+delivered AS (
+  SELECT DISTINCT p.snapshot, p.ena_run, p.pos, p.ref, p.alt FROM parsed p
+  WHERE p.pos IS NOT NULL AND p.ref IS NOT NULL AND p.alt IS NOT NULL
+    AND (p.snapshot, p.member) IN (SELECT (snapshot, member) FROM vcf_verdict WHERE integrity = 'ok')),
+firsts AS (SELECT ena_run, pos, ref, alt, min(snapshot) AS snapshot FROM delivered GROUP BY ALL),
+new AS (SELECT snapshot, count(*) AS n FROM firsts GROUP BY ALL),
+loads AS (SELECT snapshot, count(*) AS n_calls, coalesce(any_value(n), 0) AS n_new FROM delivered LEFT JOIN new USING (snapshot) GROUP BY ALL),
+upto AS (SELECT *, sum(n_new) OVER (ORDER BY snapshot) AS upto FROM loads)
+SELECT snapshot, n_calls, n_new, CASE WHEN n_new > 0 THEN CAST(upto - n_new AS BIGINT) END AS first_key,
+       CASE WHEN n_new > 0 THEN CAST(upto - 1 AS BIGINT) END AS last_key
+FROM upto"""
+
+CHECK_CALLS_SQL = _with(DELIVERED_VCF, SCANNED, META) + f""",
+loaded AS (SELECT p.* FROM parsed p JOIN vcf_intact i USING (snapshot, member)),
+entries AS (
+  SELECT snapshot, ena_run, line_no, string_split(e, '|')[2] AS annotation, string_split(e, '|')[3] AS impact
+  FROM (SELECT *, unnest(string_split(ann, ',')) AS e FROM loaded WHERE ann <> '')),
+broken AS (
+  SELECT snapshot, ena_run, line_no, 'duplicate_call' AS rule FROM (
+    SELECT *, count(*) OVER (PARTITION BY ena_run, pos, ref, alt) AS n FROM loaded) WHERE n > 1
+  UNION ALL SELECT snapshot, ena_run, line_no, 'no_annotation' FROM loaded WHERE coalesce(ann, '') = ''
+  UNION ALL SELECT snapshot, ena_run, line_no, 'unknown_run' FROM loaded WHERE ena_run NOT IN (SELECT ena_run FROM meta WHERE ena_run IS NOT NULL)
+  UNION ALL SELECT snapshot, ena_run, line_no, 'bad_impact' FROM entries WHERE impact <> '' AND impact NOT IN ({_lit_list(ANNOTATION_IMPACTS)})
+  UNION ALL SELECT snapshot, ena_run, line_no, 'bad_annotation' FROM entries WHERE annotation <> '' AND annotation NOT IN ({_lit_list(ANNOTATIONS)}))
+SELECT snapshot, ena_run, line_no, list_sort(list(DISTINCT rule)) AS violations FROM broken GROUP BY ALL"""
+
+INCREMENTAL_REPORTS_SQL = _with(RUN_FILES, VCF_CHAIN, META, LINEAGE, SHARE) + """,
+first_files AS (SELECT ena_run, min(snapshot) AS step FROM vcf_verdict GROUP BY ALL),
+cohort AS (SELECT e.ena_run, e.collection_date, e.country, l.variant_id FROM eligible_daily e JOIN lineage l USING (ena_run)),
+moves AS (
+  SELECT f.step, c.collection_date, c.country, m.variant_id, m.change
+  FROM cohort c JOIN first_files f USING (ena_run), LATERAL (VALUES (c.variant_id, 1), ('Not analysed yet ', -1)) m(variant_id, change)
+  UNION ALL SELECT 'withdrawn', collection_date, country, variant_id, -1 FROM cohort WHERE ena_run IN (SELECT ena_run FROM blocked)),
+changes AS (SELECT step, collection_date, country, variant_id, sum(change) AS change FROM moves GROUP BY ALL HAVING sum(change) <> 0),
+starts AS (SELECT collection_date, country, 'Not analysed yet ' AS variant_id, count(*) AS n FROM cohort GROUP BY ALL),
+upto AS (
+  SELECT c.*, coalesce(s.n, 0) + sum(change) OVER (PARTITION BY collection_date, country, variant_id ORDER BY step) AS n_after
+  FROM changes c LEFT JOIN starts s USING (collection_date, country, variant_id))
+SELECT step, collection_date, country, variant_id, CAST(n_after - change AS BIGINT) AS n_before, CAST(n_after AS BIGINT) AS n_after FROM upto"""
+
+STREAM_STAGE_OUTAGES_SQL = """
+WITH e AS (SELECT DISTINCT stage, event_ts, exit_code FROM operation_log),
+begun AS (SELECT *, exit_code <> 0 AND coalesce(lag(exit_code) OVER (PARTITION BY stage ORDER BY event_ts, exit_code), 0) = 0 AS first FROM e),
+starts AS (SELECT stage, event_ts, exit_code FROM begun WHERE first),
+ends AS (SELECT s.stage, s.event_ts AS started_ts, s.exit_code AS code,
+                (SELECT min(event_ts) FROM e WHERE e.stage = s.stage AND e.exit_code = 0 AND e.event_ts > s.event_ts) AS ended_ts FROM starts s)
+SELECT n.stage, n.started_ts, n.ended_ts, count(*) AS n_failed, arg_max(e.exit_code, (e.event_ts, e.exit_code)) AS last_exit_code
+FROM ends n JOIN e ON e.stage = n.stage AND e.exit_code <> 0 AND (e.event_ts, e.exit_code) >= (n.started_ts, n.code)
+                  AND (n.ended_ts IS NULL OR e.event_ts < n.ended_ts)
+GROUP BY n.stage, n.started_ts, n.ended_ts"""
+
+
 def all_sql() -> dict[str, str]:
     """Result name -> reference SQL, for every result SQL can state."""
     out = {}

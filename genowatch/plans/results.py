@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genowatch.operators import calls as C
+from genowatch.operators import coverage as CV
 from genowatch.operators import integrity as I
 from genowatch.operators import lineage as L
 from genowatch.operators import loads as LD
 from genowatch.operators import metadata as M
+from genowatch.operators import mutation_index as X
 from genowatch.operators import normalize as N
 from genowatch.operators import oplog as O
 from genowatch.operators import primers as P
@@ -26,11 +28,14 @@ from genowatch.operators import reports as R
 from genowatch.operators import search as S
 from genowatch.operators import summary as U
 from genowatch.plans import jobs
+from genowatch.plans.call_key_store import load_calls
+from genowatch.plans.incremental_report import LineageReport
 from genowatch.plans.store import Store, copy_table as _copy, session_store_root
 from genowatch.plans.warehouse import COHORT, INPUT_TABLES, LINEAGE_CALLS, SEARCH_CALLS, Warehouse
 from genowatch.sources import archives as A
 from genowatch.sources import coverage as SC
 from genowatch.sources import vcf as SV
+from genowatch.streaming.outages import OUTAGES, start_outage_stream
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -537,3 +542,58 @@ def withdraw_runs(spark, root):
     jobs.refresh_reports(left, store)
     left.release()
     return removed
+
+
+# --- indexes and upkeep -------------------------------------------------------------
+def mutation_index(spark, root):
+    """Stores the mutation search index and the answers to all stored searches that it gives; returns, per
+    protein change, the runs that carry it and how many of them are well covered there."""
+    wh, store = _search_wh(spark, root), _store(spark, "mutation_index")
+    store.publish(X.build_index(store.stage("aa", wh.aa), wh.low_codons))
+    index = {name: store.current(name) for name in ("index_runs", "index_changes", "index_codons", "index_countries")}
+    store.publish({"search_answers": X.answer_searches(index, wh.table("mutation_searches")), "index_summary": X.index_summary(index)})
+    return store.current("index_summary")
+
+
+def coverage_gaps(spark, root):
+    """Stores each run's poorly sequenced stretches as intervals, and the codons they touch; returns the intervals."""
+    store = _store(spark, "coverage_gaps")
+    store.publish({"coverage_gaps": CV.coverage_gaps(_wh(spark, root).cov)})
+    gaps = store.current("coverage_gaps")
+    store.publish({"low_codons": CV.codons_in_gaps(gaps)})
+    return gaps
+
+
+def assign_call_keys(spark, root):
+    """Loads the calls of every intact delivered file under integer keys that go on from
+    delivery to delivery; returns the keys that each delivery brought."""
+    wh, store = _wh(spark, root), _store(spark, "assign_call_keys")
+    intact = wh.vcf_verdicts.where(F.col("integrity") == I.OK).select("snapshot", "member").distinct()
+    return load_calls(store, "deliveries", C.calls_of_files(wh.lines, intact))
+
+
+def check_calls(spark, root):
+    """Splits the loaded calls into valid ones and a quarantine of those that break a rule; returns the latter's rules."""
+    wh, store = _wh(spark, root), _store(spark, "check_calls")
+    checked = store.stage("checked", Q.check_calls(wh.loaded_calls, wh.meta))
+    store.publish({"calls_valid": checked.where(F.size("violations") == 0).drop("violations"),
+                   "calls_quarantine": checked.where(F.size("violations") > 0)})
+    return store.current("calls_quarantine").select("snapshot", "ena_run", "line_no", "violations")
+
+
+def incremental_reports(spark, root):
+    """Updates the daily lineage report with each delivery and then takes withdrawn runs out;
+    returns the counts that every step changed."""
+    wh, store = _wh(spark, root), _store(spark, "incremental_reports")
+    report = LineageReport(store, store.stage("cohort", wh.eligible(after=R.DAILY_AFTER)), wh.defs)
+    delivered = report.deliver(wh.members, wh.lines, "deliveries")
+    return delivered.unionByName(report.withdraw(wh.table("blocked_runs"), "withdrawal"))
+
+
+def stream_stage_outages(spark, root):
+    """Follows the loader's event log as a stream and returns each stage's outages."""
+    store, path = _store(spark, "stage_outages"), f"{root}/operation_log.parquet"
+    # A pattern, since the stream's source takes a single file only that way.
+    log = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{root}/operation_log.parque[t]")
+    start_outage_stream(log, store, store.path("_progress"), available_now=True).awaitTermination()
+    return store.current(OUTAGES)

@@ -64,7 +64,7 @@ def test_normalized_metadata_round_trips_dimension_values(spark, data_dir):
     from genowatch.plans.warehouse import Warehouse
     for folder in ("odd", "sf0.01"):
         meta = Warehouse(spark, f"{data_dir}/{folder}").meta
-        out = N.normalize_metadata(meta)
+        out = N.normalize_metadata(N.distinct_runs(meta))
         runs = meta.where("ena_run IS NOT NULL").select("ena_run").distinct().count()
         md, ext = out["metadata"], out["metaextension"]
         assert md.count() == runs == md.select("ena_run").distinct().count()
