@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genowatch.functions.batches import small_batches
 from genowatch.functions.files import COVERAGE_SUFFIX, VCF_SUFFIX
 from genowatch.functions.joins import join_dimension
 from genowatch.operators import calls as C
@@ -24,6 +25,7 @@ from genowatch.operators.loads import blocklist
 from genowatch.plans.store import EmptyInputError, Store
 from genowatch.plans.warehouse import Warehouse
 from genowatch.sources.archives import delivered_files
+from genowatch.sources.tar_archives import archive_contents
 
 VCF_LEDGER, COV_LEDGER = "unique_vcf", "unique_cov"
 
@@ -252,3 +254,23 @@ def normalized_reports(tables: dict[str, DataFrame], defs: DataFrame, aliases: D
         "app_worldplot_data": weekly,
     })
     return store.current("app_lineage")
+
+
+def ingest_raw_archives(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    """Unpacks every archive in ``folder`` once and publishes the member list, call lines and depth lists
+    that the other jobs read. Returns what each archive held: members, damaged call and
+    depth files, text lines and numeric depths."""
+    with small_batches(spark, 1):
+        contents = store.stage("contents", archive_contents(spark, folder))
+    snapshot = F.substring_index("archive", "_", 1).alias("snapshot")
+    store.publish({
+        "archive_members": contents.drop("lines", "depth"),
+        "vcf_lines": contents.select(snapshot, "member", F.posexplode("lines").alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1),
+        "coverage_files": contents.where("depth IS NOT NULL").select(snapshot, "member", "depth"),
+    })
+    named = F.col("member") != ""
+    damaged = ~F.col("readable") & (F.col("member").endswith(VCF_SUFFIX) | F.col("member").endswith(COVERAGE_SUFFIX))
+    return contents.groupBy("archive").agg(
+        F.count_if(named).alias("n_members"), F.count_if(damaged).alias("n_damaged"),
+        F.sum(F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")).alias("n_lines"),
+        F.sum(F.coalesce(F.array_size(F.array_compact("depth")), F.lit(0)).cast("long")).alias("n_depths"))
