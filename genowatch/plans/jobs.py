@@ -25,7 +25,7 @@ from genowatch.operators.loads import blocklist
 from genowatch.plans.store import EmptyInputError, Store
 from genowatch.plans.warehouse import Warehouse
 from genowatch.sources.archives import delivered_files
-from genowatch.sources.tar_archives import archive_contents
+from genowatch.sources.tar_archives import archive_contents, delivery_tables
 
 VCF_LEDGER, COV_LEDGER = "unique_vcf", "unique_cov"
 
@@ -262,12 +262,7 @@ def ingest_raw_archives(spark: SparkSession, folder: str, store: Store) -> DataF
     depth files, text lines and numeric depths."""
     with small_batches(spark, 1):
         contents = store.stage("contents", archive_contents(spark, folder))
-    snapshot = F.substring_index("archive", "_", 1).alias("snapshot")
-    store.publish({
-        "archive_members": contents.drop("lines", "depth"),
-        "vcf_lines": contents.select(snapshot, "member", F.posexplode("lines").alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1),
-        "coverage_files": contents.where("depth IS NOT NULL").select(snapshot, "member", "depth"),
-    })
+    store.publish(delivery_tables(contents))
     named = F.col("member") != ""
     damaged = ~F.col("readable") & (F.col("member").endswith(VCF_SUFFIX) | F.col("member").endswith(COVERAGE_SUFFIX))
     return contents.groupBy("archive").agg(
