@@ -7,10 +7,12 @@ copying known ids is far cheaper than encoding them again."""
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from genowatch.llm.common import release_memory
 
 REMEMBERED_WORDS = 500_000
 BATCH_CHARACTERS = 2_000_000
+WORDS_IN_A_ROW = 100
+LETTERS = re.compile("[A-Za-zß-öø-ÿ]+")
 # Two private characters: the start of a text, and a space at which it isn't cut.
 START, KEPT_SPACE = "", ""
 STOP_AFTER_LETTER = re.compile(r"(?<=[a-zA-Z])([.,])(?= )")
@@ -49,13 +53,31 @@ class WordEncoder:
         self.drops_space = self.ids(" a") == self.ids("a")
         self.drops_case = self.ids("A") == self.ids("a")
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word by itself."""
-        return [array("I", code.ids).tobytes() for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if not self.drops_space:
+            return [array("I", code.ids).tobytes() for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # Words of letters have one token with a word end each, so many can be encoded in a row and told apart again.
+        out: list[bytes] = [b""] * len(words)
+        plain = [i for i, word in enumerate(words) if LETTERS.fullmatch(word)]
+        rows = [" ".join([words[i] for i in plain[k:k + WORDS_IN_A_ROW]]) for k in range(0, len(plain), WORDS_IN_A_ROW)]
+        codes = self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(code.ids for code in codes), "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        joined, start = ids.tobytes(), 0
+        for i, end in zip(plain, ends.tolist(), strict=True):
+            out[i], start = joined[start:end], end
+        others = sorted(set(range(len(words))).difference(plain))
+        for i, code in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            out[i] = array("I", code.ids).tobytes()
+        return out
 
     def marked(self, text: str) -> str:
         """The text with a mark at its start, and spaces only where a cut is safe."""
