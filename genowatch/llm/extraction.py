@@ -1,12 +1,16 @@
 """Main text of web pages by deducing the template of each host.
 
 Pages of one host come from templates. Elements that lay out a page, told apart
-by tag and class, nest into places; each text block stands in one. What a place
-holds on all pages of the host that have it tells what it is: text that stands
-there on most of them is the template's own wording; places filled with links, or
-with texts that come again and again, are menus, teasers and adverts; places
-filled anew with prose are the main text. Pages that are built differently, cut off
-or empty lack the place, so they don't count for it.
+by tag and class, nest into places; each text block stands in one. Places and texts
+are a page's tokens. Tokens that stand on the same pages of a host, equally often on each,
+share an occurrence vector and form a class: what one part of a template writes, it writes
+together. A class is the template's if it nests in places that stand on few other pages.
+Pages that are built differently, cut off or empty lack the place, so they don't count for it.
+
+What is left are slots, told apart by what they hold across the pages: those filled
+with links, or with texts that come again and again, are menus, teasers and adverts; those
+filled anew with prose are the main text. Pages that carry the same article count as one,
+so an article that comes again under other menus isn't taken for template text.
 
 Names of tags and classes are a hint: they decide where the contents leave it
 open, and never against the element that holds the page's article.
@@ -157,26 +161,49 @@ def main_text(html: str | None, wording: set[int], filler: set[int], prose: set[
     return "\n".join(article or in_prose or others)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` of ``pages`` (``host``, ``html``), with hashes: its template's
-    ``wording`` (texts in their places), and the places of ``filler`` and of ``prose``."""
-    @F.pandas_udf("array<struct<place:long,text:long,size:long,linked:long,article:boolean,aside:boolean>>")
+def article_of(html: str, blocks: list[Block]) -> int:
+    """A hash that pages with the same article share: of its blocks, or else of those long enough for prose, or else of the page."""
+    own = [b for b in blocks if not b.aside]
+    return hashed("\n".join([b.text for b in own if b.in_article] or [b.text for b in own if len(b.text) >= PROSE] or [html]))
+
+
+def host_tokens(pages: DataFrame) -> DataFrame:
+    """The tokens of each ``host`` of ``pages`` (``host``, ``html``): places (``text`` is null) and texts in them,
+    with the number of ``pages`` that have them and a hash of their occurrence ``vector``."""
+    @F.pandas_udf("array<struct<page:long,place:long,text:long,times:long,size:long,linked:long,article:boolean,aside:boolean>>")
     def described(pages: pd.Series) -> pd.Series:
         out = []
         for html in pages:
             found: dict[tuple[int, int | None], dict] = {}
-            for b in page_blocks(html or ""):
+            blocks = page_blocks(html or "")
+            page = article_of(html or "", blocks)
+            for b in blocks:
                 place = b.places[-1]
                 for text, size, linked in ((None, 0, 0), (hashed(f"{place} {b.text}"), len(b.text), b.linked)):
-                    found[place, text] = {"place": place, "text": text, "size": size, "linked": linked, "article": b.in_article, "aside": b.aside}
+                    times = found[place, text]["times"] + 1 if (place, text) in found else 1
+                    found[place, text] = {"page": page, "place": place, "text": text, "times": 1 if text is None else times, "size": size,
+                                          "linked": linked, "article": b.in_article, "aside": b.aside}
             out.append(list(found.values()))
         return pd.Series(out, dtype=object)
 
-    tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(described.asNondeterministic()("html")).alias("t"))
-    # Copies of a page count as one. A place's row without a text counts the pages that have it.
-    seen = stage(tokens.select("host", "page", "t.*").distinct().groupBy("host", "place", "text").agg(
-        F.count("*").alias("pages"), F.max("size").alias("size"), F.max("linked").alias("linked"),
-        F.max("article").alias("article"), F.min("aside").alias("aside")), "page-texts")
+    tokens = pages.select("host", F.explode(described.asNondeterministic()("html")).alias("t")).select("host", "t.*")
+    kinds = [F.max("size").alias("size"), F.max("linked").alias("linked"), F.max("article").alias("article"), F.min("aside").alias("aside")]
+    once = tokens.groupBy("host", "page", "place", "text").agg(F.max("times").alias("times"), *kinds)
+    return once.groupBy("host", "place", "text").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), *kinds)
+
+
+def template_wording(tokens: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per ``host`` with the texts of its template. Texts that share an occurrence vector stay or go together."""
+    nests = 5 * F.col("pages") >= 4 * F.col("all_pages")  # odd pages may lack some of the template
+    texts = join_dimension(tokens.filter("text is not null and pages > 1"), places.select("host", "place", "all_pages"), ["host", "place"])
+    classes = texts.groupBy("host", "vector").agg(F.min(nests).alias("nests"), F.collect_set("text").alias("texts")).filter("nests")
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("wording"))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` of ``pages`` (``host``, ``html``), with hashes: its template's
+    ``wording`` (texts in their places), and the places of ``filler`` and of ``prose``."""
+    seen = stage(host_tokens(pages), "page-texts")
     chars = F.col("pages") * F.col("size")
     places = seen.groupBy("host", "place").agg(
         F.max(F.when(F.col("text").isNull(), F.col("pages"))).alias("all_pages"), F.sum(chars).alias("chars"), F.sum("size").alias("new"),
@@ -189,9 +216,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     prose = ~F.col("filler") & (F.col("length") >= PROSE) & (~F.col("aside") | (2 * F.col("chars") > F.col("fresh")))
     kinds = join_dimension(places, fresh, "host").groupBy("host").agg(
         F.collect_set(F.when(F.col("filler"), F.col("place"))).alias("filler"), F.collect_set(F.when(prose, F.col("place"))).alias("prose"))
-    own = (join_dimension(seen.filter("text is not null and pages > 1"), places.select("host", "place", "all_pages"), ["host", "place"])
-           .filter("5 * pages >= 4 * all_pages").groupBy("host").agg(F.collect_set("text").alias("wording")))
-    return kinds.join(own, "host", "left").select("host", "wording", "filler", "prose")
+    return kinds.join(template_wording(seen, places), "host", "left").select("host", "wording", "filler", "prose")
 
 
 def extract_main_text(pages: DataFrame, name: str = "main_text") -> DataFrame:
