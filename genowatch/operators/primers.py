@@ -6,6 +6,9 @@ have 1-based positions, both included."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +41,45 @@ def amplicon_inserts(scheme: DataFrame) -> DataFrame:
             .where(F.col("first") <= F.col("last")))
 
 
+def amplicon_means(coverage_files: DataFrame, inserts: DataFrame) -> DataFrame:
+    """``snapshot, member, scheme, amplicon, mean``: each file's mean depth over the insert of each amplicon that it
+    reaches, unparsable depths left out (null if none is left).
+
+    Depths are added up once along the genome; the sum over an insert is then the difference between two of these
+    sums, however many amplicons overlap. Whole depth lists go to Python, so run it with
+    :func:`~genowatch.functions.batches.small_batches`."""
+    amplicons = inserts.orderBy("scheme", "amplicon").toPandas()  # a scheme has about a hundred
+    first, last = (amplicons[c].to_numpy() for c in ("first", "last"))
+
+    def means(batches):
+        for batch in batches:
+            depth = batch["depth"]
+            size = pc.fill_null(pc.list_value_length(depth), 0).to_numpy().astype(np.int64)
+            values = depth.flatten()
+            known = np.concatenate([[0], np.cumsum(pc.is_valid(values).to_numpy(zero_copy_only=False))])
+            total = np.concatenate([[0], np.cumsum(pc.fill_null(values, 0).to_numpy().astype(np.int64))])
+            file, amplicon = np.nonzero(size[:, None] >= first)
+            start = (np.cumsum(size) - size)[file]
+            begin, end = start + first[amplicon] - 1, start + np.minimum(last[amplicon], size[file])
+            n = known[end] - known[begin]
+            mean = (total[end] - total[begin]) / np.maximum(n, 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["snapshot"].take(pa.array(file)), batch["member"].take(pa.array(file)),
+                 pa.array(amplicons["scheme"].to_numpy()[amplicon], pa.string()),
+                 pa.array(amplicons["amplicon"].to_numpy()[amplicon], pa.int32()), pa.array(mean, pa.float64(), mask=n == 0)],
+                names=["snapshot", "member", "scheme", "amplicon", "mean"])
+
+    return (coverage_files.select("snapshot", "member", F.col("depth").cast("array<int>").alias("depth"))
+            .mapInArrow(means, "snapshot string, member string, scheme string, amplicon int, mean double"))
+
+
 def amplicon_dropout(scheme: DataFrame, coverage_files: DataFrame, intact: DataFrame,
                      lineage: DataFrame, depth: float = 30) -> DataFrame:
     """Per amplicon and lineage: the runs with an intact depth file, those whose
     mean depth over the amplicon's insert is ``depth`` or less, and their percent.
 
-    Depths are averaged per file and amplicon inside the scan's tasks; only
-    those averages meet the list of intact files and the lineages."""
-    positions = amplicon_inserts(scheme).select("scheme", "amplicon", F.explode(F.sequence("first", "last")).alias("pos"))
-    depths = (coverage_files.select("snapshot", "member", F.posexplode("depth").alias("_i", "depth"))
-              .select("snapshot", "member", (F.col("_i") + 1).alias("pos"), "depth"))
-    means = (join_dimension(depths, positions, "pos").groupBy("snapshot", "member", "scheme", "amplicon")
-             .agg(F.avg("depth").alias("mean")))
+    Only each file's means meet the list of intact files and the lineages."""
+    means = amplicon_means(coverage_files, amplicon_inserts(scheme))
     judged = means.join(intact, ["snapshot", "member"]).join(lineage.select("ena_run", "variant_id"), "ena_run")
     return (judged.groupBy("scheme", "amplicon", "variant_id")
             .agg(F.count_if(F.col("mean") <= depth).alias("n_low"), F.count(F.lit(1)).alias("n_all"))

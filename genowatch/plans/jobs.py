@@ -185,18 +185,22 @@ def report_tables(wh: Warehouse, vcf: DataFrame | None = None,
     matches = L.lineage_matches(vcf, wh.defs)
     if store is not None:
         matches = store.stage("lineage0", matches)
-    lineage = L.lineage_assignment(vcf, wh.meta, wh.defs, matches)
+    return {"vcf": vcf, "lineage0": matches, **run_reports(wh, vcf, matches, store)}
+
+
+def run_reports(wh: Warehouse, called: DataFrame, matches: DataFrame, store: Store | None = None) -> dict[str, DataFrame]:
+    """The report tables that need no calls, only the runs that have some
+    (``ena_run`` in ``called``) and their lineage ``matches``."""
+    lineage = L.lineage_assignment(called, wh.meta, wh.defs, matches)
     if store is not None:
         lineage = store.stage("lineage", lineage)
     eligible_daily = wh.eligible(after=R.DAILY_AFTER)
     eligible_weekly = wh.eligible(after=R.WEEKLY_AFTER)
     weekly = R.weekly_samples(eligible_weekly)
     return {
-        "vcf": vcf,
-        "lineage0": matches,
         "lineage_base": L.lineage_base(matches),
         "lineage": lineage,
-        "unique_ena_run_summary": U.run_summary(vcf, wh.cov, wh.meta),
+        "unique_ena_run_summary": U.run_summary(called, wh.cov, wh.meta),
         "app_country_samples": R.country_samples(wh.eligible()),
         "app_lineage": R.lineage_share(eligible_daily, lineage),
         "app_lineage_def_description": L.lineage_descriptions(wh.defs),

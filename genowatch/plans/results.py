@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genowatch.functions.batches import small_batches
 from genowatch.operators import calls as C
 from genowatch.operators import coverage as CV
 from genowatch.operators import integrity as I
@@ -506,7 +507,9 @@ def load_primers(spark, root):
 def amplicon_dropout(spark, root):
     """Amplicons of each primer scheme that fail to be sequenced, by lineage."""
     wh = _lineage_wh(spark, root)
-    return P.amplicon_dropout(wh.table("primer_scheme"), wh.coverage_files, I.intact_files(wh.cov_verdicts), wh.lineage)
+    with small_batches(spark, 100):  # a depth file has 30,000 numbers
+        return _store(spark, "amplicon_dropout").stage("amplicon_dropout", P.amplicon_dropout(
+            wh.table("primer_scheme"), wh.coverage_files, I.intact_files(wh.cov_verdicts), wh.lineage))
 
 
 def primer_site_mutations(spark, root):

@@ -9,7 +9,8 @@ publication of derived tables. Nothing is ever deleted or overwritten.
   to it.
 * Derived tables are published as new versions under
   ``<table>/version=<v>``; a publish marker written after every table of the
-  version has committed makes them visible together.
+  version has committed makes them visible together. A version replaces the
+  table or adds rows to it.
 * Intermediate results a job reads several times are staged once under
   ``_staging/`` in a fresh folder.
 
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +145,11 @@ class Store:
 
     # --- published tables ---------------------------------------------------
     def publish(self, tables: Mapping[str, DataFrame], version: str | None = None,
-                parallelism: int = 4) -> str:
+                parallelism: int = 4, added: Collection[str] = ()) -> str:
         """Writes a new version of every table, then the marker that makes them
         current together. A failure before the marker leaves the previous
-        versions current. The tables are independent, so up to
+        versions current. The rows of tables named in ``added`` join those
+        already current; other tables are replaced. The tables are independent, so up to
         ``parallelism`` of them are written as concurrent Spark jobs."""
         v = version or new_version()
 
@@ -162,23 +164,25 @@ class Store:
             writer.parquet(f"{self.path(name)}/version={v}")
 
         run_concurrently([lambda n=n, d=d: write(n, d) for n, d in tables.items()], parallelism)
-        marker = self.spark.createDataFrame([(name,) for name in tables], "table_name string")
+        marker = self.spark.createDataFrame([(name, name in added) for name in tables], "table_name string, added boolean")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path('_publish')}/version={v}")
         return v
 
-    def current_version(self, name: str) -> str | None:
+    def current_versions(self, name: str) -> list[str]:
+        """The last version that replaced the table and those that added to it since."""
         path = self.path("_publish")
         if not self._exists(path):
-            return None
-        row = (self.spark.read.parquet(path).where(F.col("table_name") == name)
-               .agg(F.max("version")).first())
-        return row[0] if row else None
+            return []
+        published = self.spark.read.schema("table_name string, added boolean, version string").parquet(path)
+        versions = sorted(published.where(F.col("table_name") == name).select("version", "added").collect())
+        replaced = [i for i, (_, added) in enumerate(versions) if not added]
+        return [v for v, _ in versions[replaced[-1] if replaced else 0:]]
 
     def current(self, name: str) -> DataFrame:
-        v = self.current_version(name)
-        if v is None:
+        versions = self.current_versions(name)
+        if not versions:
             raise KeyError(f"no published version of {name}")
-        return self.spark.read.parquet(f"{self.path(name)}/version={v}")
+        return self.spark.read.parquet(*[f"{self.path(name)}/version={v}" for v in versions])
 
     def replace_table(self, name: str, df: DataFrame, forbid_empty: bool = False) -> str:
         """Full refresh of one table; with ``forbid_empty`` an empty input fails

@@ -23,7 +23,7 @@ def follow_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     store.append_load(f"batch-{batch_id}", {EVENTS: batch}, BATCHES, touched)
     known = store.loaded(EVENTS, BATCHES).join(F.broadcast(touched), "stage", "left_semi")  # a handful of stages
     outages = stage_outages(known)
-    if store.current_version(OUTAGES):
+    if store.current_versions(OUTAGES):
         outages = outages.unionByName(store.current(OUTAGES).join(F.broadcast(touched), "stage", "left_anti"))
     store.publish({OUTAGES: outages})
 

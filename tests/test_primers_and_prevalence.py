@@ -41,6 +41,23 @@ def test_dropout_counts_runs_with_a_low_mean(spark):
     assert rows(P.amplicon_dropout(scheme, files, intact, lineage)) == [("s", 1, "Beta", 1, 2, 50.0)]
 
 
+def test_amplicon_means_equal_the_average_of_each_stretch(spark):
+    files = [("d1", "long", [5, None, 7, 8, 0, 9]), ("d1", "cut off", [5, 6]), ("d1", "empty", []), ("d1", "none", None),
+             ("d2", "unreadable", [None] * 6), ("d2", "long", [1, 2, 3, 4, 5, 6])]
+    inserts = [("a", 1, 1, 3), ("a", 2, 3, 6), ("b", 1, 2, 2), ("b", 2, 5, 90)]
+    expected = {}
+    for snapshot, member, depths in files:
+        for scheme, amplicon, first, last in inserts:
+            if stretch := (depths or [])[first - 1:last]:
+                known = [d for d in stretch if d is not None]
+                expected[snapshot, member, scheme, amplicon] = sum(known) / len(known) if known else None
+    got = P.amplicon_means(coverage_df(spark, files).repartition(2), spark.createDataFrame(inserts, "scheme string, amplicon int, first int, last int"))
+    got = got.collect()
+    assert len(got) == len(expected) and {tuple(r[:4]): r[4] for r in got} == expected
+    no_amplicon = spark.createDataFrame([], "scheme string, amplicon int, first int, last int")
+    assert P.amplicon_means(coverage_df(spark, files), no_amplicon).isEmpty()
+
+
 def test_deletion_that_reaches_into_a_site_counts(spark):
     scheme = _scheme(spark, [("p", 9, 12, None)])  # positions 10 to 12
     calls = spark.createDataFrame([("R1", 8, "ACG", "A"), ("R2", 8, "AC", "A"), ("R2", 12, "C", "T"), ("R3", 13, "C", "T"), ("R1", 10, "C", None)],

@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from genowatch.plans import jobs
 from genowatch.plans.store import Store
 from genowatch.streaming.drops import start_ingest_stream, stream_ledger
-from genowatch.streaming.refresh import start_refresh_stream
+from genowatch.streaming.refresh import refresh_from_loads, start_refresh_stream
 from tests.helpers import coverage_df, lines_df, members_df, record, rows, vcf_file
 
 S1, S2, S3 = "dl-2021-01-04", "dl-2021-01-18", "dl-2021-02-01"
@@ -94,9 +96,44 @@ def test_refresh_stream_publishes_reports(spark, scratch, data_dir):
     assert reports.current("lineage").where("ena_run = 'R1'").count() == 1
 
 
-def test_late_sample_lands_in_its_own_week(spark, scratch, data_dir):
-    from pyspark.sql import functions as F
+def test_refresh_after_each_load_equals_a_rebuild(spark, scratch, data_dir):
+    inputs = f"{data_dir}/sf0.001"
+    members, lines, cov, blocked = _inputs(spark)
+    loads, reports = Store(spark, f"{scratch}/store"), Store(spark, f"{scratch}/reports")
+    for i, archive in enumerate([A1, A2, A3]):
+        _drop(f"{scratch}/drop", [archive], i)
+        start_ingest_stream(spark, f"{scratch}/drop", members, lines, cov, None, blocked, loads, f"{scratch}/cp").awaitTermination()
+        start_refresh_stream(spark, inputs, loads, reports, f"{scratch}/refresh-cp").awaitTermination()
+    # The calls of R1 and R3 were written by different refreshes; A2 brought nothing new.
+    assert [spark.read.parquet(f"{reports.path('vcf')}/version={v}").count() for v in reports.current_versions("vcf")] == [1, 1]
+    # A micro-batch that runs again adds nothing.
+    refresh_from_loads(spark, inputs, loads, reports)
+    rebuilt = Store(spark, f"{scratch}/rebuilt")
+    counts = rows(refresh_from_loads(spark, inputs, loads, rebuilt), ["table_name", "count"])
+    for table, _ in counts:
+        assert rows(reports.current(table)) == rows(rebuilt.current(table)), table
+
+
+def test_refresh_starts_anew_when_definitions_change_or_a_load_is_repeated(spark, scratch, data_dir):
+    loads, reports = _run(spark, scratch, [[A1, A2, A3]], per_batch=1), Store(spark, f"{scratch}/reports")
+    refresh_from_loads(spark, f"{data_dir}/sf0.001", loads, reports)
+    before = reports.current_versions("vcf")
+    known = reports.current("refreshed_loads")
+    reports.publish({"refreshed_loads": reports.stage("known", known.withColumn("definitions", F.lit("older")))})
+    refresh_from_loads(spark, f"{data_dir}/sf0.001", loads, reports)
+    after = reports.current_versions("vcf")
+    assert len(after) == 1 and after != before
+    # The load of R1 runs again and finds no call this time.
+    facts = loads.loaded("vcf_all", jobs.VCF_LEDGER)
+    ledger = loads.ledger(jobs.VCF_LEDGER)
+    load = facts.where("ena_run = 'R1'").first()["load_id"]
+    again = ledger.where(F.col("load_id") == load).drop("load_id", "attempt")
+    loads.append_load(str(load), {"vcf_all": facts.drop("load_id", "attempt").limit(0)}, jobs.VCF_LEDGER, again)
+    refresh_from_loads(spark, f"{data_dir}/sf0.001", loads, reports)
+    assert rows(reports.current("vcf"), ["ena_run"]) == [("R3",)]
+
 
+def test_late_sample_lands_in_its_own_week(spark, scratch, data_dir):
     from genowatch.operators.metadata import RAW_COLUMNS
     from tests.helpers import write_tables
     # made-up inputs: one lineage defined by one change, two runs from June 2020
