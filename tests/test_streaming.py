@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genowatch.plans import jobs
 from genowatch.plans.store import Store
-from genowatch.streaming.drops import start_ingest_stream, stream_ledger
+from genowatch.streaming.drops import ingest_batch, start_ingest_stream, stream_ledger
 from genowatch.streaming.refresh import refresh_from_loads, start_refresh_stream
 from tests.helpers import coverage_df, lines_df, members_df, record, rows, vcf_file
 
@@ -77,6 +77,18 @@ def test_result_independent_of_batches_and_restarts(spark, scratch):
     assert rows(one_by_one.loaded("cov", jobs.COV_LEDGER), ["ena_run", "pos", "coverage"]) == [("R1", 1, 7)]
 
 
+def test_a_batch_reads_only_its_own_deliveries(spark, scratch):
+    members, lines, cov, blocked = _inputs(spark)
+    store = Store(spark, f"{scratch}/store")
+    lines = store.stage("lines", lines, by="snapshot")
+    # Corrupted for the test: whoever reads another delivery's lines fails.
+    for path in lines.where(F.col("snapshot") != S1).select(F.input_file_name()).distinct().collect():
+        with open(path[0].removeprefix("file://"), "wb") as file:
+            file.write(b"no Parquet")
+    ingest_batch(spark, spark.createDataFrame([(A1,)], "archive string"), members, lines, cov, None, blocked, store, "one")
+    assert rows(stream_ledger(store)) == [("R1", "cov", S1, "ok"), ("R1", "vcf", S1, "ok"), ("R2", "vcf", S1, "empty file")]
+
+
 def test_restart_does_not_reload_seen_archives(spark, scratch):
     store = _run(spark, scratch, [[A1, A2], []], per_batch=1)
     first, restarted = store.queries
