@@ -32,6 +32,15 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def test_line_stage_finds_a_repeat_behind_another_opening(spark, folder):
+    opening, first, second = made_up_text(70, 10), made_up_text(71, 15), made_up_text(72, 15).split()
+    changed = [*second[:4], "new", *second[5:9], "words", *second[10:]]
+    texts = [f"{opening} {rest}" for rest in (first, " ".join(second), " ".join(changed))]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder).orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in kept] == [(texts[0], len(texts[0])), (texts[1], len(texts[1])), ("", 0)]
+
+
 def test_stages_keep_what_is_good(spark, folder):
     setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     docs, after = queries.table(spark, folder, "documents"), []
