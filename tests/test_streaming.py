@@ -89,6 +89,12 @@ def test_a_batch_reads_only_its_own_deliveries(spark, scratch):
     assert rows(stream_ledger(store)) == [("R1", "cov", S1, "ok"), ("R1", "vcf", S1, "ok"), ("R2", "vcf", S1, "empty file")]
 
 
+def test_a_large_delivery_is_staged_by_many_tasks(spark, scratch):
+    rows_of_one = spark.range(0, 400, numPartitions=4).select(F.lit(S1).alias("snapshot"), "id")
+    staged = Store(spark, f"{scratch}/store").stage("lines", rows_of_one, by="snapshot")
+    assert len(staged.inputFiles()) == 4 and rows(staged) == rows(rows_of_one)
+
+
 def test_restart_does_not_reload_seen_archives(spark, scratch):
     store = _run(spark, scratch, [[A1, A2], []], per_batch=1)
     first, restarted = store.queries
