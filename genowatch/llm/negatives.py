op13_hard_negatives: score an anchor once for all its positives

Symptom: The search for hard negatives took most of the job's Python time, and it grew with the number of positives per anchor.
Evidence: On 0.021 GB (51,282 vectors) the job took 26.2 CPU seconds, 21.5 of them in Python. Each of an anchor's five positives looked up and scored the same vectors again, and most lookups intersected ranges that left out almost nothing, then copied nearly every vector.
Fix: Queries of one anchor share one lookup and one scoring per bucket. Ranges that all hold nine tenths of a bucket are not intersected, and a bucket is scored whole when most of it is wanted. Each task returns one table instead of one per query.
Effect: at 0.6 GB of input CPU 168 -> 126 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2942 -> 709 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 207 -> 32 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 157 -> 122 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -21,7 +21,7 @@ an anchor without rows of its label, or of others in range, has no result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,7 @@ from genowatch.llm.common import stage
 BUCKET_ROWS = 4096
 BLOCK_ANCHORS = 20_000
 FOCUS = 4  # coordinates of an anchor whose ranges are intersected
+WIDE = 0.9  # ranges that all hold more than this share leave most vectors, so they aren't intersected
 SLACK = 1e-9  # keeps what rounding might put just outside a range
 BUCKET = "ids array<bigint>, labels array<bigint>, longest double, n_dims int, vectors binary, sorted binary, places binary"
 
@@ -71,11 +72,20 @@ class Bucket:
         high = np.where(own >= cosine, 1.0, own * cosine + width)
         ranges = [(np.searchsorted(self.sorted[f], a, "left"), np.searchsorted(self.sorted[f], b + SLACK, "right"))
                   for f, a, b in zip(focus, low, high)]
+        if min(b - a for a, b in ranges) > WIDE * len(self.ids):
+            return None
         hits = np.zeros(len(self.ids), np.int8)
         for f, (a, b) in zip(focus, ranges):
             hits[self.places[f, a:b]] += 1
         return np.flatnonzero(hits == len(focus))
 
+    def scores(self, places: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Exact scores of the vectors at ``places`` with ``anchor``."""
+        dims = min(len(anchor), self.vectors.shape[1])
+        if len(places) > len(self.ids) // 2:  # scoring all is cheaper than copying most of them
+            return (self.vectors[:, :dims] @ anchor[:dims])[places]
+        return self.vectors[places, :dims] @ anchor[:dims]
+
 
 def index_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
     """The buckets of ``rows`` (``vec_id``, ``label``, ``embedding``), written once."""
@@ -103,31 +113,38 @@ def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:n]
 
 
+def best_rows(buckets: Iterable[Bucket], anchors: pd.DataFrame, wanted: Callable[[Bucket, np.ndarray, object], np.ndarray], n: int) -> pd.DataFrame:
+    """What :func:`_search` finds in some of the buckets, as ``query, id, score``.
+
+    Queries of one anchor differ only in their range of scores, so its vectors are looked up and scored once for all of them."""
+    queries = list(anchors.itertuples())
+    best = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
+    groups = [(queries[own[0]], float(np.linalg.norm(queries[own[0]].vector)), own) for own in anchors.groupby("anchor_id").indices.values()]
+    for bucket in buckets:
+        for anchor, length, own in groups:
+            least = [max(queries[i].least, best[i][0][-1]) if len(best[i][0]) == n else queries[i].least for i in own]
+            places = bucket.reaching(anchor.vector, length, min(least))
+            if places is None:
+                places = np.arange(len(bucket.ids))
+            if not len(places := wanted(bucket, places, anchor)):
+                continue
+            new = bucket.scores(places, anchor.vector)
+            for i, low in zip(own, least):
+                fits = np.flatnonzero((new >= low) & (new <= queries[i].most))
+                if len(fits):
+                    scores, ids = np.concatenate([best[i][0], new[fits]]), np.concatenate([best[i][1], bucket.ids[places[fits]]])
+                    first = _best(scores, ids, n)
+                    best[i] = scores[first], ids[first]
+    return pd.DataFrame({"query": np.repeat(anchors["query"].to_numpy(), np.array([len(ids) for _, ids in best], np.int64)),
+                         "id": np.concatenate([np.empty(0, np.int64), *(ids for _, ids in best)]),
+                         "score": np.concatenate([np.empty(0), *(scores for scores, _ in best)]).astype(np.int64)})
+
+
 def _search(buckets: DataFrame, anchors: pd.DataFrame, wanted: Callable[[Bucket, np.ndarray, object], np.ndarray], n: int) -> DataFrame:
     """Per row of ``anchors`` (``query``, ``anchor_id``, ``vector``, ``least``, ``most``) the ``n`` rows with the highest scores in
     ``[least, most]`` among those places that ``wanted`` keeps, as ``query, id, score, rank``."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        queries = list(anchors.itertuples())
-        lengths = [float(np.linalg.norm(q.vector)) for q in queries]
-        best = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
-        for batch in batches:
-            for bucket in map(Bucket, batch.itertuples()):
-                for i, q in enumerate(queries):
-                    scores, ids = best[i]
-                    least = max(q.least, scores[-1]) if len(scores) == n else q.least
-                    places = bucket.reaching(q.vector, lengths[i], least)
-                    if places is None:
-                        places = np.arange(len(bucket.ids))
-                    if len(places := wanted(bucket, places, q)):
-                        dims = min(len(q.vector), bucket.vectors.shape[1])
-                        new = bucket.vectors[places, :dims] @ q.vector[:dims]
-                        fits = (new >= least) & (new <= q.most)
-                        scores, ids = np.concatenate([scores, new[fits]]), np.concatenate([ids, bucket.ids[places[fits]]])
-                        first = _best(scores, ids, n)
-                        best[i] = scores[first], ids[first]
-        found = [pd.DataFrame({"query": q.query, "id": ids, "score": scores.astype(np.int64)}) for q, (scores, ids) in zip(queries, best) if len(ids)]
-        if found:
-            yield pd.concat(found)
+        yield best_rows((Bucket(row) for batch in batches for row in batch.itertuples()), anchors, wanted, n)
 
     order = W.partitionBy("query").orderBy(F.desc("score"), "id")
     return (buckets.mapInPandas(scan, "query long, id long, score long")

@@ -6,12 +6,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 from genowatch.llm import conversations as C
 from genowatch.llm.bpe import TrieEncoder, decoded, encoded
-from genowatch.llm.negatives import hard_negatives
+from genowatch.llm.negatives import Bucket, best_rows, hard_negatives
 from genowatch.llm.tokens import read_vocabulary
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -119,3 +120,27 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, bucket_rows):
     got = [tuple(r) for r in hard_negatives(frame, anchor_every=10).collect()]
     assert len(got) == len(set(got)) and set(got) == _negatives(rows, 10) and len(got) > 100
     assert hard_negatives(frame.limit(0)).collect() == []
+
+
+def test_queries_of_one_anchor_look_its_vectors_up_once():
+    make = np.random.default_rng(5)
+    looked_up = []
+
+    class Counted(Bucket):
+        def reaching(self, anchor, length, least):
+            looked_up.append(least)
+            return super().reaching(anchor, length, least)
+
+    vectors = np.floor(make.normal(size=(90, 6)) * 256)
+    vectors[60:, 1:] = 0  # these point along one coordinate, so ranges leave most of them out
+    buckets = [Counted(pd.Series(Bucket.build(list(range(i, i + 30)), [0] * 30, vectors[i:i + 30]))) for i in (0, 30, 60)]
+    anchors = pd.DataFrame([{"query": k, "anchor_id": a, "vector": vectors[a], "least": low, "most": high}
+                            for k, (a, low, high) in enumerate([(3, 5e4, 9e4), (3, 1e4, 6e4), (70, 2e4, 9e9), (3, -1e4, 3e4), (70, 3e4, 5e4), (8, 9e9, 9e9)])])
+    found = best_rows(buckets, anchors, lambda bucket, places, anchor: places, 4)
+    assert len(looked_up) == 3 * len(buckets)
+    want = []
+    for q in anchors.itertuples():
+        scores = vectors @ q.vector
+        want += [(q.query, i, int(scores[i])) for i in sorted(np.flatnonzero((scores >= q.least) & (scores <= q.most)), key=lambda i: (-scores[i], i))[:4]]
+    assert [tuple(r) for r in found.itertuples(index=False)] == want and len(want) > 12
+    assert best_rows(buckets, anchors[:0], lambda bucket, places, anchor: places, 4).empty
